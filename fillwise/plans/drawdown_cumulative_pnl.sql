@@ -3,7 +3,7 @@ WITH f AS (
   SELECT exec_id, order_id, account_id, con_id, symbol, side, executed_qty, executed_price, commission, realized_pnl,
          exchange, timezone('UTC', time) AS time, timezone('UTC', updated_at) AS updated_at
   FROM executions
-  QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY updated_at DESC, commission DESC NULLS LAST, realized_pnl DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY exec_id ORDER BY updated_at DESC, order_id DESC NULLS LAST, account_id DESC, con_id DESC, symbol DESC, side DESC, executed_qty DESC, executed_price DESC, commission DESC NULLS LAST, realized_pnl DESC NULLS LAST, exchange DESC, time DESC) = 1
 ), d AS (
   SELECT CAST(g.day AS DATE) AS day, coalesce(CAST(n.net AS DOUBLE), 0.0) AS x
   FROM generate_series(DATE '2024-01-01', DATE '2024-06-30', INTERVAL 1 DAY) AS g(day)
