@@ -58,3 +58,11 @@ def money(c: str | Column) -> Column:
 def signed_qty(side: str = "side", qty: str = "executed_qty") -> Column:
     """+qty for BUY and -qty for SELL."""
     return F.when(F.col(side) == "BUY", F.col(qty)).otherwise(-F.col(qty))
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (a global ``agg``) to every row of ``df``.
+
+    The right side is a global aggregate, so it has exactly one row and is broadcast.
+    """
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")

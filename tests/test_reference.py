@@ -1,0 +1,78 @@
+"""Calendars, contracts, bar downloads, price statistics and snapshots against DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from fillwise.operators import calendars, downloads, prices
+from fillwise.plans import reference
+from tests.compare import assert_matches_sql
+
+SQL_CHECKED = [
+    reference.trading_days_between,
+    reference.holiday_calendar_update,
+    reference.ticks_in_session,
+    reference.market_status,
+    reference.market_schedule,
+    reference.market_overlap,
+    reference.open_by_priority,
+    reference.merge_upsert_bars,
+    reference.latest_bar,
+    reference.data_quality_report,
+    reference.backfill_windows,
+    reference.contracts_for_collection,
+    reference.price_direction,
+    reference.log_return_volatility,
+    reference.sharpe_by_group,
+    reference.risk_var,
+    reference.forecast_patches,
+    reference.positions_upsert,
+    reference.version_as_of,
+    reference.snapshot_diff,
+    reference.partial_update_fills,
+]
+
+
+@pytest.mark.parametrize("func", SQL_CHECKED, ids=lambda f: f.__name__)
+def test_matches_sql(spark, sf_mid, func):
+    assert_matches_sql(spark, func, sf_mid)
+
+
+@pytest.mark.parametrize("func", SQL_CHECKED, ids=lambda f: f.__name__)
+def test_matches_sql_on_odd_rows(spark, data_root, func):
+    assert_matches_sql(spark, func, f"{data_root}/odd")
+
+
+def test_volatility_check_vector(spark):
+    prices_ = [100, 101, 99, 102, 98, 103]
+    base = dt.datetime(2024, 1, 2, 10)
+    ticks = spark.createDataFrame(
+        [(1, "X", "CME", base + dt.timedelta(minutes=i), float(p), 1, base + dt.timedelta(minutes=i)) for i, p in enumerate(prices_)],
+        "con_id bigint, symbol string, exchange string, ts timestamp, price double, size bigint, received_at timestamp",
+    )
+    import math
+    import statistics
+
+    rets = [math.log(b / a) for a, b in zip(prices_, prices_[1:])]
+    got = prices.log_return_volatility(ticks).first()
+    assert got.ticks == 6 and got.volatility == pytest.approx(statistics.pstdev(rets))
+
+
+def test_sessions_parse_overnight_and_malformed(spark):
+    # made-up hours string: one overnight session, one closed day, one malformed segment
+    c = spark.createDataFrame(
+        [(1, "CME", "US/Central", "20240311:1700-20240312:1600;20240313:CLOSED;2024031:9999")],
+        "con_id bigint, exchange string, time_zone_id string, trading_hours string",
+    )
+    rows = calendars.contract_sessions(c).orderBy("trading_date").collect()
+    assert len(rows) == 2
+    assert rows[0].start_utc == dt.datetime(2024, 3, 11, 22, 0) and rows[0].end_utc == dt.datetime(2024, 3, 12, 21, 0)
+    assert rows[1].closed
+
+
+def test_backfill_walks_back_to_start(spark):
+    c = spark.createDataFrame([(5, "ES", "FUT")], "con_id bigint, symbol string, sec_type string")
+    w = downloads.backfill_windows(c, dt.datetime(2024, 1, 2), dt.datetime(2024, 6, 29)).where("bar_size = '1 day'").collect()
+    assert [(r.window_no, r.window_start, r.window_end) for r in w] == [(1, dt.datetime(2024, 1, 2), dt.datetime(2024, 6, 29))]
