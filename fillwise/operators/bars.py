@@ -188,8 +188,8 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
         clean_ticks(ticks)
         .groupBy("con_id", F.date_trunc("minute", "ts").alias("bar_time"))
         .agg(
-            F.first("symbol").alias("symbol"),
-            F.first("exchange").alias("exchange"),
+            F.max("symbol").alias("symbol"),
+            F.max("exchange").alias("exchange"),
             F.min(F.struct(*TICK_ORDER)).alias("__first"),
             F.max(F.struct(*TICK_ORDER)).alias("__last"),
             F.max("price").alias("high"),
