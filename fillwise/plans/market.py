@@ -53,3 +53,10 @@ def signal_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_take_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """2 % stop / 5 % target exits of cross entries."""
     return signals.stop_take_profit(Tables(spark, data_dir).price_ticks, stop=0.02, target=0.05)
+
+
+def strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest performance of the built-in strategies on hourly closes."""
+    from fillwise.operators import backtest
+
+    return backtest.strategy_performance(Tables(spark, data_dir).price_ticks)

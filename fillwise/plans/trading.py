@@ -126,3 +126,8 @@ def live_position_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open positions revalued at the latest tick prices (batch form of the live view)."""
     t = Tables(spark, data_dir)
     return positions.live_position_monitor(t.price_ticks, t.position_snapshots)
+
+
+def overall_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average P&L per fill, FIFO holding time and best/worst symbol per account."""
+    return fifo.overall_extras(Tables(spark, data_dir).executions)

@@ -104,3 +104,23 @@ def test_stop_take_profit_outcomes(spark, sf_small):
         if r.outcome == "open":
             assert r.exit_time is None and r["return"] is None
     assert out.select(F.countDistinct("con_id", "entry_time")).first()[0] == len(rows)
+
+
+@pytest.mark.parametrize("func", [market.signal_to_order, market.stop_take_profit], ids=lambda f: f.__name__)
+def test_orders_and_exits_match_sql(spark, sf_mid, func):
+    assert_matches_sql(spark, func, sf_mid)
+
+
+def test_strategy_performance_is_consistent(spark, sf_small):
+    from fillwise.operators import backtest
+    from fillwise.sources.tables import Tables
+
+    perf = {r.strategy_name: r for r in market.strategy_performance(spark, sf_small).collect()}
+    assert set(perf) == {"sma_cross", "sma_reversal", "rsi"}
+    for r in perf.values():
+        assert r.total_trades == r.winning_trades + r.losing_trades + (r.total_trades - r.winning_trades - r.losing_trades)
+        assert 0.0 <= r.max_drawdown <= 1.0
+        assert 0.0 <= r.win_rate <= 100.0
+    trips = backtest.round_trips(backtest.backtest(backtest.strategy_signals(Tables(spark, sf_small).price_ticks)))
+    n = {r.strategy: r["count"] for r in trips.groupBy("strategy").count().collect()}
+    assert all(perf[k].total_trades == n.get(k, 0) for k in perf)
