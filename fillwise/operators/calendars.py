@@ -266,3 +266,136 @@ def fixed_holidays_for_year(holidays: DataFrame, year: int) -> DataFrame:
     ).where(F.col("holiday_date").isNotNull())
     existing = holidays.select("market", "holiday_date").distinct()
     return rows.join(existing, ["market", "holiday_date"], "left_anti")
+
+
+#: Markets of the holiday calendar.
+MARKETS = ("US", "KR", "JP", "HK", "EU", "UK")
+
+#: Holidays on the same month and day every year, per market: (month, day).
+FIXED_HOLIDAYS = {
+    "US": [(1, 1), (7, 4), (12, 25)],
+    "KR": [(1, 1), (3, 1), (5, 5), (6, 6), (8, 15), (10, 3), (10, 9), (12, 25)],
+    "JP": [(1, 1), (2, 11), (2, 23), (4, 29), (5, 3), (5, 4), (5, 5), (11, 3), (11, 23)],
+}
+
+#: Markets whose trading days decide a GLOBAL batch run.
+GLOBAL_MARKETS = ("US", "KR", "JP", "HK", "EU")
+
+
+def market_days(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per market and date of [start, end]: weekend flag, holiday flag and name (listed in
+    the table or a fixed month-day of the market) and whether the market trades."""
+    spark = holidays.sparkSession
+    fixed_rows = [(m, mo, d) for m, days in FIXED_HOLIDAYS.items() for mo, d in days]
+    fixed = spark.createDataFrame(fixed_rows, "market string, m int, dd int").withColumn("__f", F.lit(True))
+    markets = spark.createDataFrame([(m,) for m in MARKETS], "market string")
+    days = markets.select("market", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
+    listed = holidays.groupBy("market", F.col("holiday_date").alias("day")).agg(
+        F.max(F.trim("holiday_name")).alias("name"), F.lit(True).alias("__l")
+    )
+    j = (
+        days.join(listed, ["market", "day"], "left")
+        .withColumn("m", F.month("day"))
+        .withColumn("dd", F.dayofmonth("day"))
+        .join(F.broadcast(fixed), ["market", "m", "dd"], "left")
+    )
+    weekend = F.dayofweek("day").isin(1, 7)
+    holiday = F.col("__l").isNotNull() | F.col("__f").isNotNull()
+    return j.select(
+        "market",
+        "day",
+        weekend.alias("is_weekend"),
+        holiday.alias("is_holiday"),
+        F.when(holiday, F.coalesce(F.col("name"), F.concat(F.col("market"), F.lit(" Holiday")))).alias("holiday_name"),
+        (~weekend & ~holiday).alias("is_trading_day"),
+    )
+
+
+def next_previous_trading_day(holidays: DataFrame, start: dt.date, end: dt.date, horizon: int = 10) -> DataFrame:
+    """Per market and date: the first trading day after and before it within ``horizon``
+    days (null when there is none)."""
+    days = market_days(holidays, start - dt.timedelta(days=horizon), end + dt.timedelta(days=horizon))
+    trading = days.where("is_trading_day").select("market", F.col("day").alias("td"))
+    base = days.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))).select("market", "day")
+    steps = base.select("market", "day", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
+    cand = steps.select(
+        "market", "day", F.date_add("day", F.col("k")).alias("after"), F.date_sub("day", F.col("k")).alias("before")
+    )
+    nxt = cand.join(trading, (cand["market"] == trading["market"]) & (cand["after"] == trading["td"])).groupBy(
+        cand["market"], cand["day"]
+    ).agg(F.min("td").alias("next_trading_day"))
+    prv = cand.join(trading, (cand["market"] == trading["market"]) & (cand["before"] == trading["td"])).groupBy(
+        cand["market"], cand["day"]
+    ).agg(F.max("td").alias("previous_trading_day"))
+    return base.join(nxt, ["market", "day"], "left").join(prv, ["market", "day"], "left")
+
+
+def holiday_info(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per date: weekend flag, markets closed and open (a weekend alone does not close a
+    market here) and holiday names per closed market."""
+    d = market_days(holidays, start, end)
+    return d.groupBy("day").agg(
+        F.max("is_weekend").alias("is_weekend"),
+        F.array_sort(F.collect_list(F.when(F.col("is_holiday"), F.col("market")))).alias("markets_closed"),
+        F.array_sort(F.collect_list(F.when(~F.col("is_holiday"), F.col("market")))).alias("markets_open"),
+        F.map_from_entries(
+            F.array_sort(F.collect_list(F.when(F.col("is_holiday"), F.struct("market", "holiday_name"))))
+        ).alias("holiday_names"),
+    )
+
+
+def should_run(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per date and market type: whether a batch should run.  GLOBAL runs when any of the
+    main markets trades; a named market when it trades."""
+    d = market_days(holidays, start, end)
+    per_market = d.select("day", F.col("market").alias("market_type"), F.col("is_trading_day").alias("should_run"))
+    glob = d.where(F.col("market").isin(*GLOBAL_MARKETS)).groupBy("day").agg(F.max("is_trading_day").alias("should_run"))
+    return per_market.unionByName(glob.select("day", F.lit("GLOBAL").alias("market_type"), "should_run"))
+
+
+def holiday_range(holidays: DataFrame, market: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Non-trading days of one market in [start, end], with the holiday name or
+    'Weekend'."""
+    d = market_days(holidays, start, end).where((F.col("market") == market) & ~F.col("is_trading_day"))
+    return d.select("market", "day", F.coalesce("holiday_name", F.when(F.col("is_weekend"), F.lit("Weekend"))).alias("name"))
+
+
+def session_types(contracts: DataFrame) -> DataFrame:
+    """Each entry of every contract's hours string with its session type.
+
+    An exchange has a midday break when some trading date of it has two sessions; for
+    such exchanges the entry at position 0 of the string is MORNING and at position 1
+    AFTERNOON, all others (and all entries of other exchanges) REGULAR.  Positions count
+    over the whole string, CLOSED entries included.
+    """
+    seg = contracts.select(
+        "con_id", "exchange", "time_zone_id", F.posexplode(F.split(F.col("trading_hours"), ";")).alias("pos", "seg")
+    ).withColumn("seg", F.trim("seg"))
+    parsed = seg.where(F.col("seg").rlike(SEGMENT)).select(
+        "con_id",
+        "exchange",
+        "pos",
+        F.to_date(F.try_to_timestamp(F.regexp_extract("seg", SEGMENT, 1), F.lit("yyyyMMdd"))).alias("trading_date"),
+    ).where(F.col("trading_date").isNotNull())
+    breaks = (
+        parsed.groupBy("exchange", "con_id", "trading_date")
+        .count()
+        .where("count >= 2")
+        .select("exchange")
+        .distinct()
+        .withColumn("has_break", F.lit(True))
+    )
+    t = parsed.join(breaks, "exchange", "left")
+    kind = (
+        F.when(F.col("has_break").isNull(), "REGULAR")
+        .when(F.col("pos") == 0, "MORNING")
+        .when(F.col("pos") == 1, "AFTERNOON")
+        .otherwise("REGULAR")
+    )
+    return t.select("con_id", "exchange", "pos", "trading_date", kind.alias("session_type"))
+
+
+def exchange_trading_days(contracts: DataFrame) -> DataFrame:
+    """Per exchange and trading date of its calendar: whether any open session exists."""
+    s = contract_sessions(contracts)
+    return s.groupBy("exchange", "trading_date").agg(F.max(~F.col("closed")).alias("is_trading_day"))
