@@ -26,6 +26,12 @@ SQL_CHECKED = [
     desk.future_month_project,
     desk.market_trading_day,
     desk.live_positions,
+    desk.bars_with_contract,
+    desk.position_or_zero,
+    desk.list_trades,
+    desk.time_range_filter,
+    desk.performance_history,
+    desk.portfolio_totals,
 ]
 
 
