@@ -63,6 +63,23 @@ def signed_qty(side: str = "side", qty: str = "executed_qty") -> Column:
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate (a global ``agg``) to every row of ``df``.
 
-    The right side is a global aggregate, so it has exactly one row and is broadcast.
+    The aggregate becomes one scalar subquery (its columns packed in a struct), evaluated
+    once and read by every row; no join is planned.
     """
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+    packed = one_row.select(F.struct(*one_row.columns).alias("__v")).scalar()
+    return df.withColumn("__row", packed).select(
+        *df.columns, *[F.col(f"__row.{c}").alias(c) for c in one_row.columns]
+    )
+
+
+def latest_fills_between(executions: DataFrame, lo, hi) -> DataFrame:
+    """Latest row per exec_id for the fills whose latest row has ``lo <= time < hi``.
+
+    Only exec_ids with some row in the range can qualify, so they are found first with a
+    time filter that reaches the Parquet scan; just their rows are de-duplicated (a small
+    semi join, broadcast when the id set is small), then the range is applied to the
+    latest rows.
+    """
+    in_range = (F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi))
+    candidates = executions.where(in_range).select("exec_id").distinct()
+    return latest_fills(executions.join(candidates, "exec_id", "left_semi")).where(in_range)

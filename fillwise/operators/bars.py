@@ -160,7 +160,7 @@ def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float =
     return ordered.mapInPandas(_range_bar_partition, BAR_SCHEMA)
 
 
-def range_bars_reference(prices: list[float], sizes: list[int], range_size: float) -> list[tuple]:
+def range_bars_plain(prices: list[float], sizes: list[int], range_size: float) -> list[tuple]:
     """Plain-Python range bars over one contract's ordered ticks (for checks)."""
     bars, cur = [], None
     for p, s in zip(prices, sizes):
@@ -212,3 +212,19 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
             F.when(F.col("volume") > 0, F.col("__pv") / F.col("volume")).alias("vwap"),
         )
     )
+
+
+def resample(ticks: DataFrame, mode: str, contracts: DataFrame | None = None, **params) -> DataFrame:
+    """Bars of the requested kind: 'time' (minutes=...), 'range' (ticks_per_range=...,
+    needs contracts), 'tick' (n=...) or 'volume' (n=...)."""
+    if mode == "time":
+        return time_bars(ticks, **params)
+    if mode == "range":
+        if contracts is None:
+            raise ValueError("range bars need the contracts table for min_tick")
+        return range_bars(ticks, contracts, **params)
+    if mode == "tick":
+        return tick_bars(ticks, **params)
+    if mode == "volume":
+        return volume_bars(ticks, **params)
+    raise ValueError(f"unknown bar mode: {mode}")

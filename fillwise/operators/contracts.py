@@ -62,3 +62,27 @@ def position_or_zero(contracts: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.coalesce(F.col("position").cast("double"), F.lit(0.0)).alias("position"),
         F.coalesce(F.when(F.col("position") != 0, F.col("cost") / F.col("position")).cast("double"), F.lit(0.0)).alias("avg_cost"),
     )
+
+
+def symbol_contract_default(order_updates: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Contract of every traded symbol: the symbol's futures contract with the latest
+    last trading date when it has one, else its contract of another type; symbols missing
+    from the master default to a stock with con_id 0."""
+    traded = order_updates.select("symbol").distinct()
+    is_fut = (F.col("sec_type") == "FUT").cast("int")
+    known = contracts.groupBy("symbol").agg(
+        F.max(F.struct(is_fut.alias("fut"), F.coalesce("last_trade_date", F.lit("")).alias("ltd"), "con_id", "sec_type", "exchange")).alias("__c")
+    )
+    j = traded.join(F.broadcast(known), "symbol", "left")
+    return j.select(
+        "symbol",
+        F.coalesce(F.col("__c.con_id"), F.lit(0).cast("bigint")).alias("con_id"),
+        F.coalesce(F.col("__c.sec_type"), F.lit("STK")).alias("sec_type"),
+        F.coalesce(F.col("__c.exchange"), F.lit("SMART")).alias("exchange"),
+        F.col("__c.con_id").isNull().alias("defaulted"),
+    )
+
+
+def remove_by_key(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    """``df`` without the rows whose key appears in ``keys`` (a delete by key list)."""
+    return df.join(keys.select(*on).distinct(), on, "left_anti")

@@ -1,7 +1,7 @@
-"""Data integrity: duplicate keys, de-duplication, reference checks, order status and
+"""Data integrity: duplicate keys, de-duplication, referential checks, order status and
 validation, cascading deletes.
 
-Reference checks are anti joins.  The probe side (fills, bars, ticks) is large; the
+Referential checks are anti joins.  The probe side (fills, bars, ticks) is large; the
 referenced side is a distinct key set that is left to Spark to broadcast or shuffle by its
 measured size (adaptive execution), since order ids grow with the data.
 """

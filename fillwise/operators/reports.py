@@ -190,7 +190,7 @@ def integrity_log(
     as_of,
 ) -> DataFrame:
     """All findings of a full integrity run as log rows: position and FIFO P&L mismatches,
-    duplicates removed per kind and the three reference checks (with up to five example
+    duplicates removed per kind and the three referential checks (with up to five example
     ids)."""
     null = F.lit(None).cast("string")
     pos = positions.verify_positions(executions, snapshots).select(
@@ -224,7 +224,7 @@ def integrity_log(
     def ref(df: DataFrame, issue: str, key: str) -> DataFrame:
         examples = F.slice(F.sort_array(F.collect_list(F.col(key).cast("string"))), 1, 5)
         return df.agg(F.countDistinct(key).alias("n"), examples.alias("examples")).select(
-            F.lit("reference").alias("check_type"),
+            F.lit("referential").alias("check_type"),
             null.alias("symbol"),
             null.alias("exec_id"),
             F.lit(issue).alias("issue_type"),
@@ -237,7 +237,7 @@ def integrity_log(
     symbols = ref(integrity.invalid_symbols(order_updates, contracts), "invalid_symbols", "symbol")
     conids = integrity.invalid_conids(bars, ticks, snapshots, contracts)
     conid_rows = conids.agg(F.count(F.lit(1)).alias("n"), F.slice(F.sort_array(F.collect_list(F.col("con_id").cast("string"))), 1, 5).alias("examples")).select(
-        F.lit("reference").alias("check_type"),
+        F.lit("referential").alias("check_type"),
         null.alias("symbol"),
         null.alias("exec_id"),
         F.lit("invalid_conids").alias("issue_type"),

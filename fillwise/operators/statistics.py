@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fillwise.functions.keys import latest_fills, latest_positions
+from fillwise.functions.keys import latest_fills, latest_fills_between, latest_positions
 from fillwise.operators.performance import day_spine
 
 
@@ -25,6 +25,11 @@ def _on(day) -> Column:
     return (F.col("time") >= F.lit(d)) & (F.col("time") < F.lit(d + dt.timedelta(days=1)))
 
 
+def _fills_on(executions: DataFrame, day) -> DataFrame:
+    d = _d(day)
+    return latest_fills_between(executions, d, d + dt.timedelta(days=1))
+
+
 def _pnl() -> Column:
     return F.coalesce(F.col("realized_pnl"), F.lit(0))
 
@@ -60,12 +65,6 @@ def stats_aggs() -> list[Column]:
     ]
 
 
-STAT_COLUMNS = [
-    "total_trades", "total_volume", "gross_pnl", "net_pnl", "commission", "win_trades", "loss_trades", "win_rate",
-    "largest_win", "largest_loss", "avg_win", "avg_loss", "profit_factor",
-]
-
-
 def _finish_stats(df: DataFrame, *keys: str) -> DataFrame:
     n = F.coalesce(F.col("total_trades"), F.lit(0))
     z = F.lit(0.0)
@@ -96,7 +95,7 @@ def daily_statistics(spark: SparkSession, executions: DataFrame, start, end) ->
 def trading_summary_day(executions: DataFrame, day) -> DataFrame:
     """One day's summary: fills, distinct symbols and orders, quantity, turnover, P&L,
     commission, price range and net P&L (zeros without fills)."""
-    f = latest_fills(executions).where(_on(day))
+    f = _fills_on(executions, day)
     a = f.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_trades"),
         F.countDistinct("symbol").cast("bigint").alias("unique_symbols"),
@@ -115,7 +114,7 @@ def trading_summary_day(executions: DataFrame, day) -> DataFrame:
 def trading_by_symbol_day(executions: DataFrame, day) -> DataFrame:
     """Per symbol of one day: fills, buy/sell/net quantity, turnover, P&L, commission, net,
     price average/high/low/range and distinct orders."""
-    f = latest_fills(executions).where(_on(day))
+    f = _fills_on(executions, day)
     buy = F.when(F.col("side") == "BUY", F.col("executed_qty")).otherwise(0)
     sell = F.when(F.col("side") == "SELL", F.col("executed_qty")).otherwise(0)
     a = f.groupBy("symbol").agg(
@@ -138,7 +137,7 @@ def trading_by_symbol_day(executions: DataFrame, day) -> DataFrame:
 
 def trading_by_hour_day(executions: DataFrame, day) -> DataFrame:
     """Per UTC hour of one day ('HH:00'): fills, quantity, turnover and P&L."""
-    f = latest_fills(executions).where(_on(day))
+    f = _fills_on(executions, day)
     return f.groupBy(F.format_string("%02d:00", F.hour("time")).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trades"),
         _dbl(F.sum("executed_qty")).alias("volume"),
@@ -149,7 +148,7 @@ def trading_by_hour_day(executions: DataFrame, day) -> DataFrame:
 
 def daily_trade_summary(executions: DataFrame, day) -> DataFrame:
     """One day's fills: total, buys, sells, turnover, commission, P&L and net."""
-    f = latest_fills(executions).where(_on(day))
+    f = _fills_on(executions, day)
     a = f.agg(
         F.count(F.lit(1)).cast("bigint").alias("total_trades"),
         F.count(F.when(F.col("side") == "BUY", 1)).cast("bigint").alias("buy_trades"),

@@ -215,3 +215,32 @@ def analytic_views(spark: SparkSession, data_dir: str) -> DataFrame:
             "v_symbol_performance": statistics.symbol_performance(t.executions),
         },
     )
+
+
+def symbol_contract_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract of every traded symbol, unknown symbols defaulting to stocks."""
+    t = Tables(spark, data_dir)
+    return contracts.symbol_contract_default(t.order_updates, t.contracts)
+
+
+def remove_flat_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions table without the (account, contract) keys whose latest snapshot is
+    flat."""
+    from fillwise.functions.keys import latest_positions
+    from fillwise.operators import upserts
+
+    t = Tables(spark, data_dir)
+    table = upserts.positions_upsert(t.position_snapshots)
+    flat = latest_positions(t.position_snapshots).where(F.col("position") == 0)
+    return contracts.remove_by_key(table, flat, ["account_id", "con_id"])
+
+
+def strategy_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred newest entry or exit signals of the moving-average cross strategy."""
+    from fillwise.operators import backtest
+
+    s = backtest.strategy_signals(Tables(spark, data_dir).price_ticks).where(
+        (F.col("strategy") == "sma_cross") & (F.col("entry") | F.col("exit"))
+    )
+    s = s.select("strategy", "con_id", "bar_time", "close", F.when(F.col("entry"), "buy").otherwise("sell").alias("signal"))
+    return s.orderBy(F.desc("bar_time"), "con_id").limit(100)

@@ -258,11 +258,16 @@ WINDOW_STATE = "ts array<timestamp>, received_at array<timestamp>, price array<d
 
 
 def _window_state(key, pdfs: Iterator[pd.DataFrame], state, hours: float = 2.0):
-    new = pd.concat(list(pdfs))[["ts", "received_at", "price", "size"]]
-    if state.exists:
+    frames = [f[["ts", "received_at", "price", "size"]] for f in pdfs if not f.empty]
+    if state.exists and len(state.get[0]):
         s = state.get
-        old = pd.DataFrame({"ts": list(s[0]), "received_at": list(s[1]), "price": list(s[2]), "size": list(s[3])})
-        new = pd.concat([old, new], ignore_index=True)
+        old = pd.DataFrame(
+            {"ts": list(s[0]), "received_at": list(s[1]), "price": list(s[2]), "size": pd.array(list(s[3]), dtype="Int64")}
+        )
+        frames.insert(0, old)
+    if not frames:
+        return
+    new = pd.concat([f.astype({"size": "Int64"}) for f in frames], ignore_index=True)
     new = new.drop_duplicates()
     newest = new["ts"].max()
     kept = new[new["ts"] > newest - pd.Timedelta(hours=hours)].sort_values(["ts", "received_at", "price"])

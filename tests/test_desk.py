@@ -32,6 +32,7 @@ SQL_CHECKED = [
     desk.time_range_filter,
     desk.performance_history,
     desk.portfolio_totals,
+    desk.symbol_contract_default,
 ]
 
 
@@ -79,3 +80,24 @@ def test_week_name_uses_sunday_weeks(spark):
     df = spark.createDataFrame([(d,) for d in days], "d date")
     got = [r.w for r in df.select(week_of_year_sunday(df.d).alias("w")).collect()]
     assert got == [int(d.strftime("%U")) for d in days]
+
+
+def test_remove_flat_positions_drops_only_flat_keys(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from fillwise.functions.keys import latest_positions
+    from fillwise.plans import instruments
+    from fillwise.sources.tables import Tables
+
+    kept = desk.remove_flat_positions(spark, sf_small)
+    flat = latest_positions(Tables(spark, sf_small).position_snapshots).where(F.col("position") == 0)
+    assert kept.join(flat, ["account_id", "con_id"], "left_semi").count() == 0
+    table = instruments.positions_upsert(spark, sf_small)
+    assert kept.count() == table.join(flat.select("account_id", "con_id"), ["account_id", "con_id"], "left_anti").count()
+
+
+def test_signal_history_is_newest_hundred(spark, sf_small):
+    rows = desk.strategy_signal_history(spark, sf_small).collect()
+    assert len(rows) <= 100
+    assert [r.bar_time for r in rows] == sorted((r.bar_time for r in rows), reverse=True)
+    assert {r.signal for r in rows} <= {"buy", "sell"}

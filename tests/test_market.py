@@ -59,7 +59,7 @@ def test_range_bars_match_plain_python(spark, sf_small):
     for con, g in clean.groupby("con_id"):
         g = g.sort_values(["ts", "received_at", "price"])
         rng = g["min_tick"].iat[0] * 20
-        for b in bars.range_bars_reference(g["price"].tolist(), g["size"].fillna(0).astype(int).tolist(), rng):
+        for b in bars.range_bars_plain(g["price"].tolist(), g["size"].fillna(0).astype(int).tolist(), rng):
             expected.append((con, *b))
     got_rows = sorted(
         (r.con_id, r.open, r.high, r.low, r.close, r.volume) for r in got.itertuples()

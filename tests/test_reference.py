@@ -7,31 +7,31 @@ import datetime as dt
 import pytest
 
 from fillwise.operators import calendars, downloads, prices
-from fillwise.plans import reference
+from fillwise.plans import instruments
 from tests.compare import assert_matches_sql
 
 SQL_CHECKED = [
-    reference.trading_days_between,
-    reference.holiday_calendar_update,
-    reference.ticks_in_session,
-    reference.market_status,
-    reference.market_schedule,
-    reference.market_overlap,
-    reference.open_by_priority,
-    reference.merge_upsert_bars,
-    reference.latest_bar,
-    reference.data_quality_report,
-    reference.backfill_windows,
-    reference.contracts_for_collection,
-    reference.price_direction,
-    reference.log_return_volatility,
-    reference.sharpe_by_group,
-    reference.risk_var,
-    reference.forecast_patches,
-    reference.positions_upsert,
-    reference.version_as_of,
-    reference.snapshot_diff,
-    reference.partial_update_fills,
+    instruments.trading_days_between,
+    instruments.holiday_calendar_update,
+    instruments.ticks_in_session,
+    instruments.market_status,
+    instruments.market_schedule,
+    instruments.market_overlap,
+    instruments.open_by_priority,
+    instruments.merge_upsert_bars,
+    instruments.latest_bar,
+    instruments.data_quality_report,
+    instruments.backfill_windows,
+    instruments.contracts_for_collection,
+    instruments.price_direction,
+    instruments.log_return_volatility,
+    instruments.sharpe_by_group,
+    instruments.risk_var,
+    instruments.forecast_patches,
+    instruments.positions_upsert,
+    instruments.version_as_of,
+    instruments.snapshot_diff,
+    instruments.partial_update_fills,
 ]
 
 

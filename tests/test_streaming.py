@@ -46,7 +46,7 @@ def test_stream_range_bars_match_plain_python(spark, sf_small):
     expected = []
     for con, g in clean.groupby("con_id"):
         g = g.sort_values(["received_at", "ts", "price"])
-        for b in bars.range_bars_reference(g["price"].tolist(), g["size"].fillna(0).astype(int).tolist(), g["min_tick"].iat[0] * 20):
+        for b in bars.range_bars_plain(g["price"].tolist(), g["size"].fillna(0).astype(int).tolist(), g["min_tick"].iat[0] * 20):
             expected.append((con, *b))
     assert sorted((r.con_id, r.open, r.high, r.low, r.close, r.volume) for r in got.itertuples()) == sorted(expected)
 
@@ -90,3 +90,20 @@ def test_job_counter_merge_keeps_five_latest_errors(spark):
     r = state.first()
     assert r.runs == 8 and r.failed == 8
     assert [e.error_message for e in r.errors] == [f"error {i}" for i in (7, 6, 5, 4, 3)]
+
+
+def test_fill_corrections_are_the_changed_later_deliveries(spark, sf_small):
+    from fillwise.functions.keys import pick_per_key
+
+    ckpt, out = runner.workspace(spark, "corrections")
+    ex = Tables(spark, sf_small).executions
+    events.run_fill_dedupe(runner.replay(spark, sf_small, "executions"), ex.schema, out, ckpt)
+    corrections = runner.read_appended(spark, f"{out}_corrections", ex.schema)
+    first = pick_per_key(ex, ["exec_id"], ["updated_at"], latest=False).select(*ex.columns)
+    a, b = ex.alias("a"), first.alias("b")
+    cond = None
+    for c in ex.columns:
+        e = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+        cond = e if cond is None else cond & e
+    expected = a.join(b, cond, "left_anti").dropDuplicates()
+    assert_same_rows(corrections, expected.toPandas())
