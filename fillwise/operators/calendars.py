@@ -332,15 +332,13 @@ def next_previous_trading_day(holidays: DataFrame, start: dt.date, end: dt.date,
 
 def holiday_info(holidays: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per date: weekend flag, markets closed and open (a weekend alone does not close a
-    market here) and holiday names per closed market."""
+    market here) and the holiday name of each closed market, as (market, name) pairs."""
     d = market_days(holidays, start, end)
     return d.groupBy("day").agg(
         F.max("is_weekend").alias("is_weekend"),
         F.array_sort(F.collect_list(F.when(F.col("is_holiday"), F.col("market")))).alias("markets_closed"),
         F.array_sort(F.collect_list(F.when(~F.col("is_holiday"), F.col("market")))).alias("markets_open"),
-        F.map_from_entries(
-            F.array_sort(F.collect_list(F.when(F.col("is_holiday"), F.struct("market", "holiday_name"))))
-        ).alias("holiday_names"),
+        F.array_sort(F.collect_list(F.when(F.col("is_holiday"), F.struct("market", "holiday_name")))).alias("holiday_names"),
     )
 
 

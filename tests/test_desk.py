@@ -33,6 +33,14 @@ SQL_CHECKED = [
     desk.performance_history,
     desk.portfolio_totals,
     desk.symbol_contract_default,
+    desk.should_run,
+    desk.holiday_range,
+    desk.next_trading_day,
+    desk.holiday_info,
+    desk.list_orders,
+    desk.activity_feed,
+    desk.market_overview,
+    desk.exchange_trading_day,
 ]
 
 
