@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillwise.functions.keys import attach_row
+
 #: Retention of downloaded bars per bar size, in days.
 BAR_RETENTION_DAYS = {"1 min": 7, "5 mins": 30, "1 hour": 90, "1 day": 365}
 #: Retention of executions, in days.
@@ -25,9 +27,7 @@ def sync_count_verification(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         src = df.agg(F.count(F.lit(1)).alias("source_rows"))
         dst = df.distinct().agg(F.count(F.lit(1)).alias("target_rows"))
-        row = src.withColumn("__k", F.lit(1)).join(dst.withColumn("__k", F.lit(1)), "__k").select(
-            F.lit(name).alias("table_name"), "source_rows", "target_rows"
-        )
+        row = attach_row(src, dst).select(F.lit(name).alias("table_name"), "source_rows", "target_rows")
         out = row if out is None else out.unionByName(row)
     diff = F.abs(F.col("source_rows") - F.col("target_rows"))
     pct = F.when(F.col("source_rows") == 0, 0.0).otherwise(diff / F.col("source_rows") * 100)
@@ -116,7 +116,7 @@ def storage_stats(tables: dict[str, tuple[DataFrame, str]], top: int = 3) -> Dat
             .agg(F.sort_array(F.collect_list(F.struct(F.col("rk"), F.col("day"), F.col("n").alias("rows")))).alias("largest"))
             .select(F.transform("largest", lambda x: F.struct(x["day"].alias("day"), x["rows"].alias("rows"))).alias("largest_partitions"))
         )
-        per_day = days.withColumn("__k", F.lit(1)).join(newest_day.withColumn("__k", F.lit(1)), "__k")
+        per_day = attach_row(days, newest_day)
         share = per_day.agg(
             F.count(F.lit(1)).alias("partitions"),
             (F.count(F.when(F.col("day") < F.date_sub("newest_day", age), 1)) / F.count(F.lit(1))).alias("compressible_share"),
@@ -124,7 +124,7 @@ def storage_stats(tables: dict[str, tuple[DataFrame, str]], top: int = 3) -> Dat
         span = meta.agg(F.count(F.lit(1)).alias("rows"), F.min("t").alias("oldest"), F.max("t").alias("newest"))
         row = span
         for part in (files, share, largest):
-            row = row.withColumn("__k", F.lit(1)).join(part.withColumn("__k", F.lit(1)), "__k").drop("__k")
+            row = attach_row(row, part)
         row = row.select(
             F.lit(name).alias("table_name"),
             F.col("rows").cast("bigint").alias("rows"),
