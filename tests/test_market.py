@@ -30,6 +30,7 @@ TICK_SCHEMA = "con_id bigint, symbol string, exchange string, ts timestamp, pric
 
 
 def _ticks(spark, rows):
+    # made-up ticks for the test, one per minute from 2 January 2024 09:00
     base = dt.datetime(2024, 1, 2, 9, 0)
     data = [
         (c, "SYM", "CME", base + dt.timedelta(minutes=m), float(p), s, base + dt.timedelta(minutes=m, seconds=1))

@@ -45,6 +45,7 @@ def test_matches_sql_on_odd_rows(spark, data_root, func):
 
 
 def test_exact_percentiles(spark):
+    # made-up job runs for the test
     t = dt.datetime(2024, 6, 25)
     runs = spark.createDataFrame(
         [(i, "data_sync", t, None, float(d), "success", None, None) for i, d in enumerate([1, 2, 3, 4])],

@@ -76,6 +76,8 @@ def test_recent_alert_view_keeps_last_hundred(spark, sf_small):
 def test_job_counter_merge_keeps_five_latest_errors(spark):
     import datetime as dt
 
+    # made-up failed runs and error messages for the test
+
     rows = [
         (i, "data_sync", dt.datetime(2024, 1, 1, i), None, float(i), "failed", None, f"error {i}")
         for i in range(8)
