@@ -146,8 +146,18 @@ def _after(keys: pd.DataFrame, last: tuple | None) -> np.ndarray:
     return ((r > lr) | ((r == lr) & ((t > lt) | ((t == lt) & (p > lp))))).to_numpy()
 
 
+def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+    """The group's rows of this micro-batch, repeats dropped, in arrival order."""
+    frames = [f for f in pdfs if not f.empty]
+    if not frames:
+        return None
+    return pd.concat(frames).drop_duplicates().sort_values(ARRIVAL_ORDER)
+
+
 def _range_bars_state(key, pdfs: Iterator[pd.DataFrame], state):
-    pdf = pd.concat(list(pdfs)).drop_duplicates().sort_values(ARRIVAL_ORDER)
+    pdf = _batch_rows(pdfs)
+    if pdf is None:
+        return
     st = state.get if state.exists else None
     last = (st[0], st[1], st[2]) if st else None
     pdf = pdf[_after(pdf, last)]
@@ -200,7 +210,9 @@ ALERT_STATE = "last_received timestamp, last_ts timestamp, last_price double"
 
 
 def _alerts_state(key, pdfs: Iterator[pd.DataFrame], state, threshold: float = 1.0):
-    pdf = pd.concat(list(pdfs)).drop_duplicates().sort_values(ARRIVAL_ORDER)
+    pdf = _batch_rows(pdfs)
+    if pdf is None:
+        return
     st = state.get if state.exists else None
     pdf = pdf[_after(pdf, (st[0], st[1], st[2]) if st else None)]
     if pdf.empty:
