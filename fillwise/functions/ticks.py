@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 #: Order of ticks within a contract: exchange time, then arrival, then price.
 TICK_ORDER = ("ts", "received_at", "price")
 
+#: TICK_ORDER completed to a total order over distinct ticks, so that ordered results
+#: are the same when a lost partition is recomputed.
+TICK_TOTAL_ORDER = ("ts", "received_at", "price", "size", "symbol", "exchange")
+
 
 def clean_ticks(ticks: DataFrame) -> DataFrame:
     """Positive prices only, exact repeated rows once."""

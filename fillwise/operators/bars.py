@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.functions.ordered import ordered_scan
-from fillwise.functions.ticks import TICK_ORDER, clean_ticks
+from fillwise.functions.ticks import TICK_ORDER, TICK_TOTAL_ORDER, clean_ticks
 
 BAR_COLUMNS = ["con_id", "bar_no", "start_ts", "end_ts", "open", "high", "low", "close", "volume"]
 BAR_SCHEMA = (
@@ -86,7 +86,7 @@ def tick_bars(ticks: DataFrame, n: int = 100, chunk_unit: str = "hour") -> DataF
         clean_ticks(ticks),
         ["con_id"],
         F.date_trunc(chunk_unit, "ts"),
-        TICK_ORDER,
+        TICK_TOTAL_ORDER,
         position="__k",
     ).withColumn("bar_no", (F.floor(F.col("__k") / n) + 1).cast("bigint"))
     return _numbered_bars(numbered).where(F.col("ticks") == n).select(*BAR_COLUMNS)
@@ -99,7 +99,7 @@ def volume_bars(ticks: DataFrame, n: int = 5000, chunk_unit: str = "hour") -> Da
         clean_ticks(ticks),
         ["con_id"],
         F.date_trunc(chunk_unit, "ts"),
-        TICK_ORDER,
+        TICK_TOTAL_ORDER,
         sums=[("__cum", size)],
     )
     numbered = scanned.withColumn(
@@ -154,9 +154,9 @@ def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float =
     prepared = (
         clean_ticks(ticks)
         .join(F.broadcast(sizes), "con_id")
-        .select("con_id", "ts", "received_at", "price", "size", "range_size")
+        .select("con_id", "ts", "received_at", "price", "size", "symbol", "exchange", "range_size")
     )
-    ordered = prepared.repartition("con_id").sortWithinPartitions("con_id", *TICK_ORDER)
+    ordered = prepared.repartition("con_id").sortWithinPartitions("con_id", *TICK_TOTAL_ORDER)
     return ordered.mapInPandas(_range_bar_partition, BAR_SCHEMA)
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from fillwise.functions.keys import attach_row, latest_positions
 from fillwise.functions.ordered import ordered_scan
-from fillwise.functions.ticks import TICK_ORDER, clean_ticks, daily_closes, hourly_closes
+from fillwise.functions.ticks import TICK_TOTAL_ORDER, clean_ticks, daily_closes, hourly_closes
 
 
 def with_previous_price(ticks: DataFrame, chunk_unit: str = "hour") -> DataFrame:
     """Clean ticks with the previous tick's price of the same contract (null first)."""
     return ordered_scan(
-        clean_ticks(ticks), ["con_id"], F.date_trunc(chunk_unit, "ts"), TICK_ORDER, previous=[("prev_price", F.col("price"))]
+        clean_ticks(ticks), ["con_id"], F.date_trunc(chunk_unit, "ts"), TICK_TOTAL_ORDER, previous=[("prev_price", F.col("price"))]
     )
 
 

@@ -28,6 +28,8 @@ from fillwise.streaming import runner
 
 LATE_TICKS = "6 hours"
 ARRIVAL_ORDER = ["received_at", "ts", "price"]
+#: Arrival order completed to a total order, for a deterministic replay of a batch.
+ARRIVAL_TOTAL_ORDER = ["received_at", "ts", "price", "size"]
 
 
 def _clean(stream: DataFrame) -> DataFrame:
@@ -151,7 +153,7 @@ def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     frames = [f for f in pdfs if not f.empty]
     if not frames:
         return None
-    return pd.concat(frames).drop_duplicates().sort_values(ARRIVAL_ORDER)
+    return pd.concat(frames).drop_duplicates().sort_values(ARRIVAL_TOTAL_ORDER, na_position="first")
 
 
 def _range_bars_state(key, pdfs: Iterator[pd.DataFrame], state):
