@@ -47,19 +47,30 @@ def positions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{store}/positions").select(*upserts.POSITION_COLUMNS)
 
 
+def merge_bar_downloads(spark: SparkSession, bars: DataFrame, table: str, staging: str) -> DataFrame:
+    """Merge bar downloads into the bar table at ``table`` (partitioned by bar size and
+    date): per (con_id, bar_size, bar_time) the latest download wins, against both the
+    batch and the stored rows.  Merging the same downloads again changes nothing."""
+    incoming = downloads.merge_upsert_bars(bars)
+    if sinks.table_exists(spark, table):
+        stored = spark.read.parquet(table).select(*bars.columns)
+        touched = incoming.select("bar_size", F.to_date("bar_time").alias("bar_date")).distinct()
+        current = stored.withColumn("bar_date", F.to_date("bar_time")).join(touched, ["bar_size", "bar_date"], "left_semi")
+        incoming = downloads.merge_upsert_bars(current.select(*bars.columns).unionByName(incoming))
+    rows = incoming.withColumn("bar_date", F.to_date("bar_time"))
+    if sinks.table_exists(spark, table):
+        sinks.overwrite_partitions(spark, rows, table, ["bar_size", "bar_date"], staging)
+    else:
+        sinks.write_partitioned(rows, table, ["bar_size", "bar_date"])
+    return spark.read.parquet(table).select(*bars.columns)
+
+
 def merge_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge overlapping bar downloads into the bar table, partitioned by bar size and
     date; merging the same downloads again leaves the table unchanged."""
     bars = Tables(spark, data_dir).bar_history
     store = fresh_dir(spark, "bars-merge")
-    table = f"{store}/bars"
-    merged = downloads.merge_upsert_bars(bars).withColumn("bar_date", F.to_date("bar_time"))
-    sinks.write_partitioned(merged, table, ["bar_size", "bar_date"])
-    again = downloads.merge_upsert_bars(spark.read.parquet(table).select(*bars.columns).unionByName(bars)).withColumn(
-        "bar_date", F.to_date("bar_time")
-    )
-    sinks.overwrite_partitions(spark, again, table, ["bar_size", "bar_date"], f"{store}/_staging")
-    return spark.read.parquet(table).select(*bars.columns)
+    return merge_bar_downloads(spark, bars, f"{store}/bars", f"{store}/_staging")
 
 
 def holiday_calendar_update(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,35 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partitio
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_partitioned(
+    spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str], staging: str
+) -> None:
+    """Upsert ``rows`` into the partitioned table at ``path`` by ``keys``: incoming rows win
+    over stored ones, only the partitions the incoming rows touch are rewritten, and a
+    table that does not exist yet is created.  Upserting the same rows twice changes
+    nothing."""
+    from pyspark.sql import functions as F
+
+    from fillwise.functions.keys import pick_per_key
+
+    if not table_exists(spark, path):
+        write_partitioned(rows, path, partition_by)
+        return
+    stored = spark.read.parquet(path).select(*rows.columns)
+    touched = rows.select(*partition_by).distinct()
+    both = stored.join(touched, list(partition_by), "left_semi").withColumn("__src", F.lit(0)).unionByName(
+        rows.withColumn("__src", F.lit(1))
+    )
+    merged = pick_per_key(both, list(keys), ["__src"]).select(*rows.columns)
+    overwrite_partitions(spark, merged, path, partition_by, staging)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned table back with the given schema (partition values keep the
     declared types instead of inferred ones)."""
@@ -101,6 +130,8 @@ def partition_dir(values: dict[str, str]) -> str:
 __all__ = [
     "write_partitioned",
     "overwrite_partitions",
+    "upsert_partitioned",
+    "table_exists",
     "read_partitioned",
     "remove_own_partitions",
     "backup_csv",

@@ -59,3 +59,26 @@ def test_archive_delete_report(spark, sf_small):
     assert remaining.join(gone, "order_id", "left_semi").count() == 0
     assert rep.history_rows_deleted == t.order_updates.count() - remaining.count()
     assert rep.fills_unlinked == links.where(F.col("order_id").isNull() & F.col("original_order_id").isNotNull()).count()
+
+
+def test_merging_the_same_downloads_again_changes_nothing(spark, sf_small):
+    from fillwise.session import fresh_dir
+    from tests.compare import assert_same_rows
+
+    bars = Tables(spark, sf_small).bar_history
+    store = fresh_dir(spark, "remerge")
+    first = writers.merge_bar_downloads(spark, bars, f"{store}/bars", f"{store}/_s1").toPandas()
+    again = writers.merge_bar_downloads(spark, bars.sample(0.5, seed=3), f"{store}/bars", f"{store}/_s2")
+    assert_same_rows(again, first)
+
+
+def test_collecting_the_same_ticks_again_changes_nothing(spark, sf_small):
+    from fillwise.plans import maintenance
+    from fillwise.session import fresh_dir
+    from tests.compare import assert_same_rows
+
+    ticks = Tables(spark, sf_small).price_ticks
+    store = fresh_dir(spark, "recollect")
+    first = maintenance.collect_bars(spark, ticks, store).toPandas()
+    again = maintenance.collect_bars(spark, ticks, store)
+    assert_same_rows(again, first)
