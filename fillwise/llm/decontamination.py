@@ -19,7 +19,7 @@ from fillwise.llm.common import saved
 SPAN = 13
 GRAM = 8
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_CASED_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
@@ -38,6 +38,11 @@ def _upto(n: Column) -> Column:
     return F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
+def _from(values: Column, i: Column, n: int) -> list[Column]:
+    """``n`` elements from the ``i``-th; unlike ``slice`` this does not copy the array."""
+    return [F.get(values, i + k) for k in range(-1, n - 1)]
+
+
 def fingerprints(words: Column) -> Column:
     """For each stretch of runs with the same fingerprint: ``code``, the first run ``at`` and
     the one after the last, ``until`` (from 0)."""
@@ -48,13 +53,13 @@ def fingerprints(words: Column) -> Column:
         first = F.filter(runs, lambda run: ~run.code.eqNullSafe(F.get(least, run.at - 1)))
         return let(first, lambda f: F.transform(f, lambda run, i: F.struct(run.code.alias("code"), run["at"].alias("at"), F.coalesce(F.get(f, i + 1)["at"], F.size(least)).alias("until"))))
 
-    hashes = F.transform(_upto(F.size(words) - GRAM + 1), lambda i: F.xxhash64(F.slice(words, i, GRAM)))
-    return let(hashes, lambda h: let(F.transform(_upto(F.size(h) - width + 1), lambda i: F.array_min(F.slice(h, i, width))), stretches))
+    hashes = F.transform(_upto(F.size(words) - GRAM + 1), lambda i: F.xxhash64(*_from(words, i, GRAM)))
+    return let(hashes, lambda h: let(F.transform(_upto(F.size(h) - width + 1), lambda i: F.least(*_from(h, i, width))), stretches))
 
 
 def _short(words: Column, length: int) -> Column:
     """Every run of ``length`` words with a hash of its own, in the shape of ``fingerprints``."""
-    return F.transform(_upto(F.size(words) - length + 1), lambda i: F.struct(F.xxhash64(F.slice(words, i, length)).alias("code"), (i - 1).alias("at"), i.alias("until")))
+    return F.transform(_upto(F.size(words) - length + 1), lambda i: F.struct(F.xxhash64(*_from(words, i, length)).alias("code"), (i - 1).alias("at"), i.alias("until")))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     found = found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), _covered(F.col("runs")).alias("n_hit"), "items")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    return texts.select("doc_id", "text_key", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words")).join(found, same, "left").select(
+    return texts.select("doc_id", "text_key", F.size(F.array_remove(F.split("text", BETWEEN_CASED_WORDS), "")).cast("bigint").alias("n_words")).join(found, same, "left").select(
         "doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillwise.llm import decontamination, near_duplicates, packing, quality, secrets, sharding, token_files
+from fillwise.llm import decontamination, near_duplicates, packing, passages, personal_data, quality, secrets, sharding, token_files, toxicity
 from fillwise.llm.common import read_documents
 from fillwise.session import fresh_dir
 
@@ -58,6 +58,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(read_documents(spark, data_dir), shingle=3, radius=2)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_documents(spark, data_dir)
+    return _span_report(personal_data.find_personal_data(docs, *personal_data.train_redaction(docs)), ["email", "ip", "card", "phone"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, by a network trained outside the held-out fifth."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    params = toxicity.train_toxicity(docs, spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet"))
+    scored = toxicity.score_toxicity(docs, params)
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that an earlier one has."""
+    return passages.remove_repeated_passages(read_documents(spark, data_dir), with_text=False).drop("kept")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into training sequences of 2,048 tokens."""
     return packing.pack_documents(read_documents(spark, data_dir), word_tokenizer())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import struct
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -17,15 +19,18 @@ class Encoder(dict):
     ``remembered`` words, then the memory starts anew).  Other tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        parts = [self._whole(x) for x in ("spark", "plain.", "It's", "a,b")]
-        self.by_word = self._whole(" spark\n plain. It's\ta,b ") == b"".join(parts)
-        self.lower_words = self.by_word and self._letters("spark") == parts[0] == self._whole("SPARK")
+        parts = [self._whole(x) for x in ("spark", "plain.", "It's", "a,b", "Äther")]
+        self.by_word = self._whole(" spark\n plain. It's\ta,b  Äther") == b"".join(parts)
+        if self.by_word:
+            self.letters = _Letters(self.tokenizer)
+            self.tokenize = self.tokenizer.model.tokenize
+            self.by_letters = self._letters("Spark") == parts[0] and self._letters("Äther") == parts[4]
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
@@ -36,27 +41,39 @@ class Encoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, IDS).tobytes()
 
     def _letters(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], IDS).tobytes()
+        """Ids of a word of letters, which the tokenizer's model takes as one piece."""
+        ids = [t.id for t in self.tokenize("".join(map(self.letters.__getitem__, word)))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        """A word is put together from smaller ones where that is sure to give the same ids:
-        another case, or letters before one closing mark.  Special tokens are left whole."""
+        """Words of letters, with or without one closing mark, take a short way to their ids."""
         if len(self) >= self.remembered:
             self.clear()
-        ids = None
-        if self.lower_words and b"<|" not in word:
-            if (lower := word.lower()) != word:
-                ids = self[lower]
-            elif word.isalpha():
-                ids = self._letters(word.decode())
-            elif word[-1:] in b".,;:!?" and word[:-1].decode().isalpha():
+        text, ids = word.decode(), None
+        if self.by_letters and is_normalized("NFC", text):
+            if text.isalpha() and text.lower().isalpha():
+                ids = self[word.lower()] if word[0] < 91 and not word.islower() else self._letters(text)
+            elif word[-1:] in b".,;:!?" and text[:-1].isalpha():
                 ids = self[word[:-1]] + self[word[-1:]]
         if ids is None:
-            ids = self._whole(word.decode())
+            ids = self._whole(text)
         self[word] = ids
         return ids
 
 
+class _Letters(dict):
+    """Each letter as the tokenizer's model reads it, normalised and in its alphabet."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(letter)
+        self[letter] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return self[letter]
+
+
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> Encoder:
     """One encoder for each Python worker."""
