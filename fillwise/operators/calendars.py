@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fillwise.session import utc_time
+
 SEGMENT = r"^(\d{8}):(\d{4})-(\d{8}):(\d{4})$"
 CLOSED = r"^(\d{8}):CLOSED$"
 
@@ -117,7 +119,7 @@ def ticks_in_session(ticks: DataFrame, contracts: DataFrame) -> DataFrame:
 
 
 def _hours(start: dt.datetime, end: dt.datetime) -> Column:
-    return F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 HOUR"))
+    return F.sequence(F.lit(utc_time(start)), F.lit(utc_time(end)), F.expr("INTERVAL 1 HOUR"))
 
 
 def market_status(contracts: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -131,8 +133,8 @@ def market_status(contracts: DataFrame, start: dt.datetime, end: dt.datetime) ->
     s = exchange_sessions(contracts)
     exchanges = s.select("exchange").distinct()
     grid = exchanges.select("exchange", F.explode(_hours(start, end)).alias("t"))
-    first = F.greatest(F.date_trunc("hour", F.col("start_utc") + F.expr("INTERVAL 3599999999 MICROSECONDS")), F.lit(start))
-    last = F.least(F.date_trunc("hour", "end_utc"), F.lit(end))
+    first = F.greatest(F.date_trunc("hour", F.col("start_utc") + F.expr("INTERVAL 3599999999 MICROSECONDS")), F.lit(utc_time(start)))
+    last = F.least(F.date_trunc("hour", "end_utc"), F.lit(utc_time(end)))
     inside = (
         s.where(first <= last)
         .select("exchange", "end_utc", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("t"))
@@ -182,7 +184,7 @@ def market_schedule(contracts: DataFrame) -> DataFrame:
     reorder = F.transform(
         "__s",
         lambda x: F.struct(
-            x["trading_date"].alias("trading_date"), x["start_utc"].alias("open_utc"), x["end_utc"].alias("close_utc")
+            x["trading_date"].alias("trade_date"), x["start_utc"].alias("open_utc"), x["end_utc"].alias("close_utc")
         ),
     )
     return a.select("exchange", reorder.alias("sessions"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillwise.functions.keys import pick_per_key
+from fillwise.session import utc_time
 
 #: Bar sizes in the order used to break ties (finest first).
 BAR_SIZES = ("1 min", "5 mins", "1 hour", "1 day")
@@ -44,7 +45,8 @@ def latest_bar(bars: DataFrame) -> DataFrame:
 
 
 def data_quality_report(bars: DataFrame) -> DataFrame:
-    """Completeness of hourly bars per contract between its first and last bar."""
+    """Completeness of hourly bars per contract between its first and last bar (null where
+    no full hour lies between them)."""
     h = bars.where(F.col("bar_size") == "1 hour")
     a = h.groupBy("con_id").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -62,7 +64,7 @@ def data_quality_report(bars: DataFrame) -> DataFrame:
         F.col("present").cast("bigint").alias("present"),
         (F.col("expected") - F.col("present")).cast("bigint").alias("missing"),
         (F.col("rows") - F.col("present")).cast("bigint").alias("duplicates"),
-        (F.col("present") / F.col("expected") * 100).alias("completion_pct"),
+        (F.try_divide("present", "expected") * 100).alias("completion_pct"),
     )
 
 
@@ -75,8 +77,9 @@ def backfill_windows(contracts: DataFrame, start: dt.datetime, end: dt.datetime)
     n = F.ceil(F.lit(total) / (F.col("span") * 86400)).cast("int")
     w = fut.select("*", F.explode(F.sequence(F.lit(1), F.greatest(n, F.lit(1)))).alias("window_no"))
     span = F.make_dt_interval(F.col("span"))
-    w_end = F.lit(end) - span * (F.col("window_no") - 1)
-    w_start = F.greatest(F.lit(start), F.lit(end) - span * F.col("window_no"))
+    start, end = F.lit(utc_time(start)), F.lit(utc_time(end))
+    w_end = end - span * (F.col("window_no") - 1)
+    w_start = F.greatest(start, end - span * F.col("window_no"))
     return w.select(
         "con_id", "symbol", "bar_size", F.col("window_no").cast("int").alias("window_no"),
         w_start.alias("window_start"), w_end.alias("window_end"),

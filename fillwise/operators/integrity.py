@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.functions.keys import latest_fills, pick_per_key
+from fillwise.session import utc_time
 
 TS_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -144,8 +145,7 @@ def order_validation_quarantine(order_updates: DataFrame) -> DataFrame:
 
 def deleted_orders(order_updates: DataFrame, before) -> DataFrame:
     """Order ids whose latest event is before the cut-off."""
-    t = before if isinstance(before, dt.datetime) else dt.datetime.fromisoformat(str(before))
-    return order_updates.groupBy("order_id").agg(F.max("event_time").alias("last")).where(F.col("last") < F.lit(t)).select(
+    return order_updates.groupBy("order_id").agg(F.max("event_time").alias("last")).where(F.col("last") < F.lit(utc_time(before))).select(
         "order_id"
     )
 

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fillwise.session import utc_time
+
 #: Duration thresholds in seconds per job; jobs not listed have none.
 JOB_THRESHOLDS = {
     "init_contract_data": 300,
@@ -31,12 +33,8 @@ def thresholds(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "job_name string, threshold double")
 
 
-def _ts(v) -> dt.datetime:
-    return v if isinstance(v, dt.datetime) else dt.datetime.fromisoformat(str(v))
-
-
 def _window(runs: DataFrame, as_of, days: int) -> DataFrame:
-    t = _ts(as_of)
+    t = utc_time(as_of)
     return runs.where((F.col("start_time") >= F.lit(t - dt.timedelta(days=days))) & (F.col("start_time") < F.lit(t)))
 
 
@@ -119,7 +117,7 @@ def job_trend(runs: DataFrame, as_of, days: int = 30, span: int = 7, band: float
         F.max(F.when(F.col("desc") == 1, F.col("avg_d"))).alias("latest_avg"),
         F.avg("rate").alias("mean_success_rate"),
     ).where(F.col("days") >= span)
-    change = (F.col("last7") - F.col("first7")) / F.col("first7") * 100
+    change = F.try_divide(F.col("last7") - F.col("first7"), "first7") * 100
     trend = F.when(change > band, "increasing").when(change < -band, "decreasing").otherwise("stable")
     return a.select(
         "job_name", "days", "first7", "last7", change.alias("change_pct"), trend.alias("trend"), "latest_avg",

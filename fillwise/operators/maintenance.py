@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillwise.functions.keys import attach_row
+from fillwise.session import utc_time
 
 #: Retention of downloaded bars per bar size, in days.
 BAR_RETENTION_DAYS = {"1 min": 7, "5 mins": 30, "1 hour": 90, "1 day": 365}
@@ -16,10 +17,6 @@ BAR_RETENTION_DAYS = {"1 min": 7, "5 mins": 30, "1 hour": 90, "1 day": 365}
 EXECUTION_RETENTION_DAYS = 180
 
 
-def _ts(v) -> dt.datetime:
-    return v if isinstance(v, dt.datetime) else dt.datetime.fromisoformat(str(v))
-
-
 def sync_count_verification(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: source rows, rows of the de-duplicated copy, difference, % and status
     ('ok' under 1 %)."""
@@ -45,30 +42,26 @@ def bar_cutoff(as_of: dt.datetime) -> Column:
     """Per-row retention cutoff of a bar by its size; null (keep) for unknown sizes."""
     expr = F.lit(None).cast("timestamp")
     for size, days in BAR_RETENTION_DAYS.items():
-        expr = F.when(F.col("bar_size") == size, F.lit(as_of - dt.timedelta(days=days))).otherwise(expr)
+        expr = F.when(F.col("bar_size") == size, F.lit(utc_time(as_of) - dt.timedelta(days=days))).otherwise(expr)
     return expr
 
 
-def retention_report(bars: DataFrame, executions: DataFrame, as_of) -> DataFrame:
-    """Rows before, deleted and kept per bar size and for executions under the policy."""
-    t = _ts(as_of)
-    cut = bar_cutoff(t)
-    b = bars.groupBy("bar_size").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count(F.when(cut.isNotNull() & (F.col("bar_time") < cut), 1)).alias("rows_deleted"),
-    ).select(F.lit("bar_history").alias("table_name"), "bar_size", "rows_before", "rows_deleted")
-    ecut = F.lit(t - dt.timedelta(days=EXECUTION_RETENTION_DAYS))
-    e = executions.agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count(F.when(F.col("time") < ecut, 1)).alias("rows_deleted")
-    ).select(F.lit("executions").alias("table_name"), F.lit(None).cast("string").alias("bar_size"), "rows_before", "rows_deleted")
-    out = b.unionByName(e)
-    return out.select(
-        "table_name",
-        "bar_size",
-        F.col("rows_before").cast("bigint").alias("rows_before"),
-        F.col("rows_deleted").cast("bigint").alias("rows_deleted"),
-        (F.col("rows_before") - F.col("rows_deleted")).cast("bigint").alias("rows_kept"),
-    )
+def execution_cutoff(as_of: dt.datetime) -> Column:
+    return F.lit(utc_time(as_of) - dt.timedelta(days=EXECUTION_RETENTION_DAYS))
+
+
+def retention_report(bars: DataFrame, executions: DataFrame, bars_kept: DataFrame, executions_kept: DataFrame) -> DataFrame:
+    """Rows before, deleted and kept per bar size and for executions, by counting both."""
+
+    def counts(bars: DataFrame, executions: DataFrame, name: str) -> DataFrame:
+        b = bars.groupBy("bar_size").agg(F.count("*").alias(name)).select(F.lit("bar_history").alias("table_name"), "bar_size", name)
+        e = executions.agg(F.count("*").alias(name)).select(F.lit("executions").alias("table_name"), F.lit(None).cast("string").alias("bar_size"), name)
+        return b.unionByName(e)
+
+    before, kept = counts(bars, executions, "rows_before"), counts(bars_kept, executions_kept, "rows_kept").toDF("t", "s", "rows_kept")
+    both = before.join(kept, (F.col("table_name") == F.col("t")) & F.col("bar_size").eqNullSafe(F.col("s")), "left")
+    left = F.coalesce("rows_kept", F.lit(0).cast("bigint"))
+    return both.select("table_name", "bar_size", "rows_before", (F.col("rows_before") - left).alias("rows_deleted"), left.alias("rows_kept"))
 
 
 def period_keys(df: DataFrame, time_col: str = "time") -> DataFrame:

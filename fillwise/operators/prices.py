@@ -85,7 +85,7 @@ def risk_var(ticks: DataFrame, snapshots: DataFrame) -> DataFrame:
         "account_id", "con_id", (F.col("position").cast("double") * F.col("market_price")).alias("exposure")
     )
     gross = hold.groupBy("account_id").agg(F.sum(F.abs("exposure")).alias("gross"))
-    hold = hold.join(gross, "account_id").withColumn("weight", F.col("exposure") / F.col("gross"))
+    hold = hold.join(gross, "account_id").withColumn("weight", F.when(F.col("gross") > 0, F.col("exposure") / F.col("gross")).otherwise(0.0))
     daily = (
         hold.join(rets, "con_id")
         .join(bench, "day")

@@ -208,7 +208,7 @@ def daily_pnl_series(spark: SparkSession, executions: DataFrame, as_of, days: in
     """Net P&L and fills of each of the last ``days`` days up to ``as_of``, zero-filled."""
     hi = _d(as_of)
     lo = hi - dt.timedelta(days=days - 1)
-    f = latest_fills(executions).where((F.col("time") >= F.lit(lo)) & (F.col("time") < F.lit(hi + dt.timedelta(days=1))))
+    f = latest_fills_between(executions, lo, hi + dt.timedelta(days=1))
     per = f.groupBy(F.to_date("time").alias("day")).agg(_dbl(F.sum(_pnl() - _comm())).alias("pnl"), F.count(F.lit(1)).alias("n"))
     return day_spine(spark, lo, hi).join(per, "day", "left").select(
         "day", F.coalesce("pnl", F.lit(0.0)).alias("pnl"), F.coalesce("n", F.lit(0)).cast("bigint").alias("trades")

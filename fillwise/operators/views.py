@@ -1,15 +1,14 @@
 """Dashboard list views and small helpers: paged fills, live positions, current orders,
-the activity feed, job summaries, the market overview, time-range filters and a
-catalogue of analytic views."""
+the activity feed, job summaries, the market overview and time-range filters."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillwise.functions.keys import latest_fills, latest_positions
+from fillwise.functions.keys import latest_fills, latest_fills_between, latest_positions
 from fillwise.functions.ticks import daily_closes
 from fillwise.operators import bus, integrity
 
@@ -19,8 +18,7 @@ TIME_RANGES = {"1d": 1, "1w": 7, "1m": 30, "3m": 90, "6m": 180, "1y": 365, "all"
 
 def list_trades(executions: DataFrame, symbol: str | None = None, start=None, end=None, skip: int = 0, limit: int = 100) -> DataFrame:
     """Fills newest first (ties by exec_id), optionally one symbol and a time range
-    [start, end), paged by ``skip`` and ``limit`` (1..1000)."""
-    limit = max(1, min(int(limit), 1000))
+    [start, end), paged by ``skip`` and ``limit``."""
     f = latest_fills(executions)
     if symbol is not None:
         f = f.where(F.col("symbol") == symbol)
@@ -34,10 +32,9 @@ def list_trades(executions: DataFrame, symbol: str | None = None, start=None, en
 def time_range_filter(executions: DataFrame, time_range: str, as_of: dt.date) -> DataFrame:
     """Fills on or after the lower bound of a dashboard range ('1d' .. '1y', 'all')."""
     days = TIME_RANGES[time_range]
-    f = latest_fills(executions)
     if days is None:
-        return f
-    return f.where(F.col("time") >= F.lit(as_of - dt.timedelta(days=days))).where(F.col("time") < F.lit(as_of + dt.timedelta(days=1)))
+        return latest_fills(executions)
+    return latest_fills_between(executions, as_of - dt.timedelta(days=days), as_of + dt.timedelta(days=1))
 
 
 def live_positions(snapshots: DataFrame) -> DataFrame:
@@ -55,14 +52,16 @@ def live_positions(snapshots: DataFrame) -> DataFrame:
     ).orderBy("symbol", "account_id", "con_id")
 
 
-def list_orders(order_updates: DataFrame, status: str | None = None, symbol: str | None = None, limit: int = 1000) -> DataFrame:
-    """Current orders (latest status), optionally filtered, newest first, at most 1000."""
+def list_orders(order_updates: DataFrame, status: str | None = None, symbol: str | None = None, limit: int | None = None) -> DataFrame:
+    """Current orders (latest status), optionally filtered, newest first; all of them
+    unless a ``limit`` is given."""
     o = integrity.open_orders_status(order_updates)
     if status is not None:
         o = o.where(F.col("status") == status)
     if symbol is not None:
         o = o.where(F.col("symbol") == symbol)
-    return o.orderBy(F.desc("last_update"), F.desc("order_id")).limit(max(1, min(int(limit), 1000)))
+    o = o.orderBy(F.desc("last_update"), F.desc("order_id"))
+    return o if limit is None else o.limit(limit)
 
 
 def activity_feed(messages: DataFrame, n: int = 100) -> DataFrame:
@@ -101,17 +100,6 @@ def market_overview(ticks: DataFrame) -> DataFrame:
     )
 
 
-def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
-    """Create or replace temporary views; report per view whether it was created or
-    replaced."""
-    existing = {t.name for t in spark.catalog.listTables() if t.isTemporary}
-    rows = []
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-        rows.append((name, "updated" if name in existing else "created"))
-    return spark.createDataFrame(rows, "view_name string, status string")
-
-
 def week_of_year_sunday(c: Column) -> Column:
     """Week of the year with weeks starting on Sunday (days before the first Sunday are
     week 0)."""

@@ -203,20 +203,6 @@ def scalar_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.scalar_suite(Tables(spark, data_dir).executions, DASHBOARD_DAY)
 
 
-def analytic_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the four analytic views and report them."""
-    t = Tables(spark, data_dir)
-    return views.register_views(
-        spark,
-        {
-            "v_daily_trading_summary": statistics.daily_trading_summary(t.executions),
-            "v_position_history": position_ops.v_position_history(t.executions),
-            "v_hourly_performance": statistics.hourly_performance(t.executions),
-            "v_symbol_performance": statistics.symbol_performance(t.executions),
-        },
-    )
-
-
 def symbol_contract_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contract of every traded symbol, unknown symbols defaulting to stocks."""
     t = Tables(spark, data_dir)

@@ -15,5 +15,5 @@ WITH seg AS (
 ), xs AS (
   SELECT DISTINCT exchange, trading_date, start_utc, end_utc FROM sess WHERE NOT closed
 )
-SELECT exchange, list({'trading_date': trading_date, 'open_utc': start_utc, 'close_utc': end_utc} ORDER BY start_utc, end_utc, trading_date) AS sessions
+SELECT exchange, list({'trade_date': trading_date, 'open_utc': start_utc, 'close_utc': end_utc} ORDER BY start_utc, end_utc, trading_date) AS sessions
 FROM xs GROUP BY exchange

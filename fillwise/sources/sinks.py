@@ -12,35 +12,42 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_by``; rows are clustered by the partition
-    columns first so each task writes few files."""
+    """Write Parquet partitioned by ``partition_by``.  Rows are first brought together by the
+    partition columns, in parts of even size: a large partition is written by several tasks
+    and small ones share a task.  Overwriting replaces only the partitions in ``df``."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], staging: str) -> None:
-    """Replace only the partitions present in ``df`` under ``path``.
+def overwrite_partitions(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str], staging: str, touched: DataFrame | None = None
+) -> None:
+    """Replace only the partitions present in ``df`` under ``path``, and those in ``touched``
+    (one row each) that ``df`` has no rows for any more, which are left empty.
 
     ``df`` is first written to ``staging`` (it may read from ``path``), then the staged
     rows replace their partitions with dynamic partition overwrite.
     """
     df.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_partitioned(staged, path, partition_by, mode="overwrite")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # found before the write, which replaces files that ``touched`` may be read from
+    emptied = [] if touched is None else touched.join(staged.select(*partition_by).distinct(), list(partition_by), "left_anti").collect()
+    write_partitioned(staged, path, partition_by, mode="overwrite")
+    if emptied:
+        empty = staged.drop(*partition_by).limit(0)
+        for row in emptied:
+            empty.write.mode("overwrite").parquet(f"{path}/{partition_dir({c: str(row[c]) for c in partition_by})}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -56,8 +63,6 @@ def upsert_partitioned(
     over stored ones, only the partitions the incoming rows touch are rewritten, and a
     table that does not exist yet is created.  Upserting the same rows twice changes
     nothing."""
-    from pyspark.sql import functions as F
-
     from fillwise.functions.keys import pick_per_key
 
     if not table_exists(spark, path):
@@ -78,21 +83,10 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
-def remove_own_partitions(spark: SparkSession, path: str, partition_dirs: Sequence[str]) -> None:
-    """Delete partition folders under ``path`` that this run wrote itself."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for sub in partition_dirs:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{sub}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
-    "emptyValue": '""',
+    "emptyValue": "",
     "escape": '"',
     "quoteAll": "true",
     "multiLine": "true",
@@ -108,14 +102,19 @@ def backup_csv(df: DataFrame, path: str) -> None:
 
     Nulls are written as \\N so they stay distinct from empty strings, every field is
     quoted so leading and trailing blanks survive, and timestamps keep microseconds and
-    their UTC offset.
+    their UTC offset.  Text that starts with a backslash gets a second one, so it is never
+    taken for a null.
     """
+    texts = [f.name for f in df.schema if f.dataType == StringType()]
+    df = df.withColumns({c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in texts})
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("compression", "gzip").csv(path)
 
 
 def restore_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV backup with the table's schema (decimal scales and types restored)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    texts = [f.name for f in df.schema if f.dataType == StringType()]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)) for c in texts})
 
 
 def append_rows(spark: SparkSession, rows: list[tuple], schema: str, path: str) -> None:
@@ -133,7 +132,6 @@ __all__ = [
     "upsert_partitioned",
     "table_exists",
     "read_partitioned",
-    "remove_own_partitions",
     "backup_csv",
     "restore_csv",
     "append_rows",

@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fillwise.session import fresh_dir, use_utc
+from fillwise.sources.sinks import table_exists
 from fillwise.sources.tables import table_path
 
 
@@ -61,12 +63,16 @@ def append_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
 
-def read_appended(spark: SparkSession, out: str, schema) -> DataFrame:
-    """All events appended by ``append_batch`` (empty when nothing was written)."""
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except Exception:
+def read_appended(spark: SparkSession, out: str, schema, before: int | None = None) -> DataFrame:
+    """Events appended by ``append_batch``; with ``before``, those of earlier batches alone.
+
+    A batch that runs again after a failure must not see what it wrote the first time.
+    Nothing written yet gives an empty table.
+    """
+    if not table_exists(spark, out):
         return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(out)
+    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
 
 
 def _versions(spark: SparkSession, out: str) -> list[int]:

@@ -127,7 +127,7 @@ def stream_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     runner.run_available(w, ckpt, "time_bars")
     emitted = runner.read_appended(spark, out, "con_id bigint, bar_time timestamp, open double, high double, low double, close double, volume bigint, ticks bigint")
     src = Tables(spark, data_dir).price_ticks
-    newest = src.agg(F.max("ts")).first()[0]
+    newest = src.where("price > 0").agg(F.max("ts")).first()[0]
     if newest is None:
         return emitted
     tail_from = newest - dt.timedelta(hours=6, minutes=2)
@@ -375,7 +375,7 @@ def stream_signals(spark: SparkSession, data_dir: str, slow: int = 20) -> DataFr
     w = s.writeStream.outputMode("append").foreachBatch(runner.merge_into_state(spark, closes_out, keep_recent))
     runner.run_available(w, ckpt, "signals")
     src = Tables(spark, data_dir).price_ticks
-    newest = src.agg(F.max("ts")).first()[0]
+    newest = src.where("price > 0").agg(F.max("ts")).first()[0]
     closes = runner.read_latest(spark, closes_out)
     if closes is None:
         closes = spark.createDataFrame([], "con_id bigint, bar_time timestamp, close double")
