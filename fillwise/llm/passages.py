@@ -23,6 +23,7 @@ from fillwise.llm.suffix_array import suffix_array
 
 LENGTH = 50
 GRAM = 24
+HASH_BYTES = 6
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
 NO_ID = np.iinfo(np.int64).max
@@ -42,7 +43,7 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     for at in range(8, GRAM, 8):
         least = least * np.uint64(31) + words[at : at + count]
     least *= np.uint64(0x9E3779B97F4A7C15)
-    least ^= least >> np.uint64(29)
+    least >>= np.uint64(8 * (8 - HASH_BYTES))
     width, have = LENGTH - GRAM + 1, 1
     while have < width:
         step = min(have, width - have)
@@ -100,7 +101,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield block()
 
     slim = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    return saved(saved(slim.mapInArrow(run, ddl), "text-blocks").withColumn("block", F.monotonically_increasing_id()), "numbered-text-blocks")
+    return saved(slim.mapInArrow(run, ddl).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
 def _map_blocks(blocks: DataFrame, func, ddl: str) -> DataFrame:
@@ -116,15 +117,32 @@ def _map_blocks(blocks: DataFrame, func, ddl: str) -> DataFrame:
     return blocks.mapInArrow(run, ddl)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    hashes = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    hashes[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return hashes.view(np.uint64)[:, 0]
+
+
 def _shard_rows(shards: int, number: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """For each shard that has any, the places of its hashes in ``number``."""
-    shard = (number >> np.uint64(20)) % np.uint64(shards)
+    shard = number % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     cuts = np.flatnonzero(np.diff(shard[order])) + 1
     for own in np.split(order, cuts) if len(order) else []:
         yield int(shard[own[0]]), own
 
 
+def _split(joined: bytes, sizes: bytes) -> Iterator[bytes]:
+    text, at = zstandard.ZstdDecompressor().decompress(joined), 0
+    for size in np.frombuffer(sizes, np.uint32).tolist():
+        yield text[at : at + size]
+        at += size
+
+
 def _first_owners(texts: list[bytes], keys: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
     """For every string of ``LENGTH`` bytes in each of these different texts, the least owner
     of a text with it.  A text that is alone with its key shares no string with another."""
@@ -172,35 +190,37 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
         keys, shared = key[first], owner[first] != owner[np.append(first[1:], len(key))[: len(first)] - 1]
         for shard, own in _shard_rows(shards, keys):
-            yield shard, block, keys[own].tobytes(), np.packbits(shared[own]).tobytes()
+            yield shard, block, _packed(keys[own]), np.packbits(shared[own]).tobytes()
 
     def meet(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for batch in batches for r in batch.select(["block", "keys", "shared"]).to_pylist()]
-        keys = [np.frombuffer(r["keys"], np.uint64) for r in rows]
+        keys = [_unpacked(r["keys"]) for r in rows]
         every, count = np.unique(np.concatenate(keys), return_counts=True)
         common = every[count > 1]
         found = []
         for r, own in zip(rows, keys):
             shared = np.unpackbits(np.frombuffer(r["shared"], np.uint8), count=len(own)).astype(bool)
-            found.append((r["block"], own[shared | np.isin(own, common, assume_unique=True)].tobytes()))
+            found.append((r["block"], _packed(own[shared | np.isin(own, common, assume_unique=True)])))
         yield record_batch([x for x in found if x[1]], keys_schema)
 
     def around(block: int, b: Block, keys: list[bytes]):
-        _, _, texts, first = b.repeated(np.frombuffer(b"".join(keys), np.uint64))
+        _, _, texts, first = b.repeated(_unpacked(b"".join(keys)))
         for shard, own in _shard_rows(shards, b.key[first]):
-            yield shard, block, own.astype(np.int64).tobytes(), b.key[first[own]].tobytes(), b.ids[b.doc[first[own]]].tobytes(), [texts[i] for i in own]
+            sizes = np.array([len(texts[i]) for i in own], np.uint32)
+            joined = zstandard.ZstdCompressor(3).compress(b"".join([texts[i] for i in own]))
+            yield shard, block, own.astype(np.uint32).tobytes(), _packed(b.key[first[own]]), b.ids[b.doc[first[own]]].tobytes(), sizes.tobytes(), joined
 
     def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in batch.select(["block", "numbers", "keys", "owners", "texts"]).to_pylist()]
+        rows = [r for batch in batches for r in batch.select(["block", "numbers", "keys", "owners", "sizes", "texts"]).to_pylist()]
         seen: dict[bytes, int] = {}
-        number = np.array([seen.setdefault(t, len(seen)) for r in rows for t in r["texts"]])
+        number = np.array([seen.setdefault(t, len(seen)) for r in rows for t in _split(r["texts"], r["sizes"])])
         owners = np.full(len(seen), NO_ID)
         np.minimum.at(owners, number, np.concatenate([np.frombuffer(r["owners"], np.int64) for r in rows]))
         keys = np.empty(len(seen), np.uint64)
-        keys[number] = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in rows])
+        keys[number] = np.concatenate([_unpacked(r["keys"]) for r in rows])
         first, at, found = _first_owners(list(seen), keys, owners), 0, []
         for r in rows:
-            own = [first[i] for i in number[at : at + len(r["texts"])]]
+            own = [first[i] for i in number[at : at + len(r["sizes"]) // 4]]
             at += len(own)
             found.append((r["block"], r["numbers"], zstandard.ZstdCompressor(1).compress(np.concatenate(own).tobytes())))
         yield record_batch(found, first_schema)
@@ -208,10 +228,10 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
     def remove(block: int, b: Block, keys: list[bytes] | None, found: list[dict] | None):
         covered = np.zeros(len(b.text) + 1, np.int32)
         if keys and found:
-            at, number, texts, _ = b.repeated(np.frombuffer(b"".join(keys), np.uint64))
+            at, number, texts, _ = b.repeated(_unpacked(b"".join(keys)))
             first: list[np.ndarray] = [None] * len(texts)
             for part in found:
-                numbers = np.frombuffer(part["numbers"], np.int64)
+                numbers = np.frombuffer(part["numbers"], np.uint32)
                 every = np.frombuffer(zstandard.ZstdDecompressor().decompress(part["first"]), np.int64)
                 for i, own in zip(numbers, np.split(every, np.cumsum([len(texts[i]) - LENGTH + 1 for i in numbers])[:-1])):
                     first[i] = own
@@ -230,7 +250,7 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
 
     met = _map_blocks(blocks, hashes, "shard bigint, block bigint, keys binary, shared binary").groupBy("shard").applyInArrow(meet, "block bigint, keys binary")
     keys = saved(met.groupBy("block").agg(F.collect_list("keys").alias("keys")), "repeated-hashes")
-    sent = _map_blocks(blocks.join(keys, "block"), around, "shard bigint, block bigint, numbers binary, keys binary, owners binary, texts array<binary>")
+    sent = _map_blocks(blocks.join(keys, "block"), around, "shard bigint, block bigint, numbers binary, keys binary, owners binary, sizes binary, texts binary")
     first = sent.groupBy("shard").applyInArrow(compare, "block bigint, numbers binary, first binary")
     first = saved(first.groupBy("block").agg(F.collect_list(F.struct("numbers", "first")).alias("found")), "first-owners")
     return _map_blocks(blocks.join(keys, "block", "left").join(first, "block", "left"), remove, REPORT)
