@@ -17,6 +17,10 @@ DESK_TABLES = (
     "account_values",
     "job_runs",
     "bus_messages",
+    "exchanges",
+    "contract_intervals",
+    "collection_attempts",
+    "backup_files",
 )
 
 
