@@ -18,11 +18,12 @@ SYMBOLS = "#*$%&|<>"
 COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint"
 
 #: Each measure: two counts to divide, and the least spread that its quartiles are taken to have.
+#: A short text may well say one line twice, so repeats get more room.
 MEASURES = {
     "word_length": ("word_chars", "n_words", 0.5),
     "symbol_share": ("n_symbols", "word_chars", 0.02),
-    "dup_line_share": ("n_dup_lines", "n_lines", 0.05),
-    "repeat_share": ("n_repeat_words", "n_words", 0.05),
+    "dup_line_share": ("n_dup_lines", "n_lines", 0.1),
+    "repeat_share": ("n_repeat_words", "n_words", 0.1),
 }
 
 
