@@ -3,8 +3,9 @@ average signals, abrupt-move alerts, a two-hour price window and revalued positi
 
 Event-time rules: ticks may arrive up to six hours behind the newest exchange time seen
 (``LATE_TICKS``); windows are final once the watermark passes them.  Per-contract state
-machines (range bars, alerts, price window) keep their state in ``applyInPandasWithState``
-and process each contract's ticks in arrival order; exact repeated ticks are skipped.
+machines (range bars, alerts, price window) keep their state in ``applyInPandasWithState``.
+Range bars and alerts depend on the order of arrival, so ``arrival_order`` first holds ticks
+until none that arrived earlier is expected; exact repeated ticks are skipped.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from fillwise.sources.tables import Tables
 from fillwise.streaming import runner
 
 LATE_TICKS = "6 hours"
-ARRIVAL_ORDER = ["received_at", "ts", "price"]
 #: Arrival order completed to a total order, for a deterministic replay of a batch.
 ARRIVAL_TOTAL_ORDER = ["received_at", "ts", "price", "size"]
+#: Batch number of the ticks released at the end of a replay.
+LAST_RELEASE = (1 << 31) - 1
 
 
 def _clean(stream: DataFrame) -> DataFrame:
@@ -134,39 +136,52 @@ def stream_time_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_open_windows(emitted, src, lambda t: batch_bars.time_bars(t, minutes=1), ["con_id", "bar_time"], tail_from)
 
 
-# ---------------------------------------------------------------- range bars
+# ---------------------------------------------------------------- arrival order
+
 
-RANGE_STATE = "last_received timestamp, last_ts timestamp, last_price double, bar_no bigint, start_ts timestamp, open double, high double, low double, close double, volume bigint"
+def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tick stream in the order of ``received_at``, whatever order its files come in.
 
+    Files may be up to ``LATE_TICKS`` behind the newest arrival seen.  Until then a tick waits
+    in the state of an aggregate over whole rows, which also drops exact repeats.  Ticks still
+    waiting at the end of the replay are released last.  A contract's ticks of one release
+    share a file, so a reader sees all of them or none.
+    """
+    ckpt, out = runner.workspace(spark, "arrival-order")
+    feed = runner.replay(spark, data_dir, "price_ticks").where("price > 0").withWatermark("received_at", LATE_TICKS)
+    settled = feed.groupBy(*feed.columns).count().drop("count")
+    w = settled.writeStream.outputMode("append").foreachBatch(lambda df, bid: runner.append_batch(df.repartition("con_id"), out, bid))
+    runner.run_available(w, ckpt, "arrival_order")
+    source = Tables(spark, data_dir).price_ticks.where("price > 0").select(*feed.columns)
+    newest = source.agg(F.max("received_at")).first()[0]
+    waiting = F.col("received_at").isNull()
+    if newest is not None:
+        waiting |= F.col("received_at") >= F.lit(newest - dt.timedelta(hours=6, minutes=1))
+    released = runner.read_appended(spark, out, source.schema).select(*feed.columns)
+    rest = source.where(waiting).subtract(released.where(waiting))
+    runner.append_batch(rest.repartition("con_id"), out, LAST_RELEASE)
+    return spark.readStream.schema(source.schema).option("recursiveFileLookup", True).parquet(out)
 
-def _after(keys: pd.DataFrame, last: tuple | None) -> np.ndarray:
-    """Rows strictly after the last processed (received_at, ts, price) in arrival order."""
-    if last is None:
-        return np.ones(len(keys), dtype=bool)
-    lr, lt, lp = last
-    r, t, p = keys["received_at"], keys["ts"], keys["price"]
-    return ((r > lr) | ((r == lr) & ((t > lt) | ((t == lt) & (p > lp))))).to_numpy()
+
+# ---------------------------------------------------------------- range bars
+
+RANGE_STATE = "bar_no bigint, start_ts timestamp, open double, high double, low double, close double, volume bigint"
 
 
 def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    """The group's rows of this micro-batch, repeats dropped, in arrival order."""
+    """The group's rows of this micro-batch in arrival order."""
     frames = [f for f in pdfs if not f.empty]
     if not frames:
         return None
-    return pd.concat(frames).drop_duplicates().sort_values(ARRIVAL_TOTAL_ORDER, na_position="first")
+    return pd.concat(frames).sort_values(ARRIVAL_TOTAL_ORDER, na_position="first")
 
 
 def _range_bars_state(key, pdfs: Iterator[pd.DataFrame], state):
     pdf = _batch_rows(pdfs)
     if pdf is None:
         return
-    st = state.get if state.exists else None
-    last = (st[0], st[1], st[2]) if st else None
-    pdf = pdf[_after(pdf, last)]
-    if pdf.empty:
-        return
     rng = float(pdf["range_size"].iat[0])
-    cur = list(st[3:]) if st and st[3] is not None else None
+    cur = list(state.get) if state.exists else None
     out = []
     for ts, price, size in zip(pdf["ts"], pdf["price"], pdf["size"].fillna(0).astype("int64")):
         if cur is None:
@@ -179,14 +194,13 @@ def _range_bars_state(key, pdfs: Iterator[pd.DataFrame], state):
         if abs(price - cur[2]) >= rng:
             out.append((key[0], cur[0], cur[1], ts, cur[2], cur[3], cur[4], cur[5], cur[6]))
             cur = [cur[0] + 1, ts, price, price, price, price, 0]
-    tail = pdf.iloc[-1]
-    state.update((tail["received_at"], tail["ts"], float(tail["price"]), *cur))
+    state.update(tuple(cur))
     if out:
         yield pd.DataFrame(out, columns=batch_bars.BAR_COLUMNS)
 
 
 def range_bar_stream(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float = 20.0) -> DataFrame:
-    """Completed range bars per contract in arrival order; the open bar stays in state."""
+    """Completed range bars per contract of ticks in arrival order; the open bar stays in state."""
     sizes = contracts.select("con_id", (F.col("min_tick") * ticks_per_range).alias("range_size"))
     t = ticks.where(F.col("price") > 0).join(F.broadcast(sizes), "con_id").select(
         "con_id", "ts", "received_at", "price", "size", "range_size"
@@ -199,7 +213,7 @@ def range_bar_stream(ticks: DataFrame, contracts: DataFrame, ticks_per_range: fl
 def stream_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range bars kept live per contract over the replayed tick stream."""
     ckpt, out = runner.workspace(spark, "range-bars")
-    s = range_bar_stream(runner.replay(spark, data_dir, "price_ticks"), Tables(spark, data_dir).contracts)
+    s = range_bar_stream(arrival_order(spark, data_dir), Tables(spark, data_dir).contracts)
     w = s.writeStream.outputMode("append").foreachBatch(lambda df, bid: runner.append_batch(df, out, bid))
     runner.run_available(w, ckpt, "range_bars")
     return runner.read_appended(spark, out, batch_bars.BAR_SCHEMA)
@@ -208,23 +222,18 @@ def stream_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- abrupt moves
 
 ALERT_SCHEMA = "con_id bigint, ts timestamp, received_at timestamp, prev_price double, price double, change_pct double, severity string"
-ALERT_STATE = "last_received timestamp, last_ts timestamp, last_price double"
+ALERT_STATE = "last_price double"
 
 
 def _alerts_state(key, pdfs: Iterator[pd.DataFrame], state, threshold: float = 1.0):
     pdf = _batch_rows(pdfs)
     if pdf is None:
         return
-    st = state.get if state.exists else None
-    pdf = pdf[_after(pdf, (st[0], st[1], st[2]) if st else None)]
-    if pdf.empty:
-        return
     prices = pdf["price"].to_numpy(dtype=np.float64)
-    prev = np.concatenate([[st[2] if st else np.nan], prices[:-1]])
+    prev = np.concatenate([[state.get[0] if state.exists else np.nan], prices[:-1]])
     change = (prices - prev) / prev * 100
     hit = np.abs(change) >= threshold
-    tail = pdf.iloc[-1]
-    state.update((tail["received_at"], tail["ts"], float(tail["price"])))
+    state.update((float(prices[-1]),))
     if hit.any():
         sel = pdf[hit]
         c = change[hit]
@@ -256,12 +265,21 @@ def recent_alerts_view(alerts: DataFrame, n: int = 100) -> DataFrame:
     return alerts.withColumn("__rk", F.row_number().over(w)).where(F.col("__rk") <= n).drop("__rk")
 
 
+def write_price_alerts(spark: SparkSession, ticks: DataFrame, checkpoint: str, out: str, recent: str) -> None:
+    """All alerts of ``ticks`` to ``out``, and the last hundred of each contract to ``recent``."""
+    keep = runner.merge_into_state(spark, recent, lambda before, new: recent_alerts_view(new if before is None else before.unionByName(new)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runner.append_batch(batch, out, batch_id)
+        keep(spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/batch_id={batch_id}"), batch_id)
+
+    runner.run_available(price_alert_stream(ticks).writeStream.outputMode("append").foreachBatch(write), checkpoint, "price_alerts")
+
+
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abrupt-move alerts over the replayed tick stream."""
     ckpt, out = runner.workspace(spark, "price-alerts")
-    s = price_alert_stream(runner.replay(spark, data_dir, "price_ticks"))
-    w = s.writeStream.outputMode("append").foreachBatch(lambda df, bid: runner.append_batch(df, out, bid))
-    runner.run_available(w, ckpt, "price_alerts")
+    write_price_alerts(spark, arrival_order(spark, data_dir), ckpt, out, f"{out}-recent")
     return runner.read_appended(spark, out, ALERT_SCHEMA)
 
 

@@ -87,3 +87,24 @@ def test_stream_in_several_batches_equals_one_batch(spark, sf_small, split_feed,
     expected = func(spark, sf_small).toPandas()
     _one_file_per_batch(monkeypatch)
     assert_same_rows(func(spark, split_feed), expected)
+
+
+@pytest.mark.parametrize("func", [ticks.stream_range_bars, ticks.stream_price_alerts], ids=lambda f: f.__name__)
+def test_file_of_earlier_arrivals_read_later_changes_nothing(spark, sf_small, tmp_path, monkeypatch, func):
+    # made-up ticks: one a minute, dealt alternately over two files
+    con_id, step = spark.read.parquet(f"{sf_small}/contracts.parquet").where("min_tick > 0").select("con_id", "min_tick").first()
+    arrived = (F.lit(1_710_000_000) + 60 * F.col("id")).cast("timestamp")
+    made = spark.range(120).select(
+        F.lit(con_id).alias("con_id"), F.lit("MADEUP").alias("symbol"), F.lit("X").alias("exchange"), arrived.alias("ts"),
+        (F.lit(step) * (200 + F.col("id") * 37 % 61)).alias("price"), F.lit(1).cast("bigint").alias("size"), arrived.alias("received_at"), "id",
+    )
+    for folder in ("one", "two"):
+        (tmp_path / folder).mkdir()
+        shutil.copy(f"{sf_small}/contracts.parquet", tmp_path / folder)
+    made.drop("id").coalesce(1).write.parquet(str(tmp_path / "one/price_ticks.parquet"))
+    for rest in (1, 0):
+        made.where(F.col("id") % 2 == rest).drop("id").coalesce(1).write.mode("append").parquet(str(tmp_path / "two/price_ticks.parquet"))
+    expected = func(spark, str(tmp_path / "one")).toPandas()
+    assert len(expected)
+    _one_file_per_batch(monkeypatch)
+    assert_same_rows(func(spark, str(tmp_path / "two")), expected)

@@ -65,12 +65,12 @@ def test_restart_from_checkpoint_adds_nothing(spark, sf_small):
     assert src.isStreaming
 
 
-def test_recent_alert_view_keeps_last_hundred(spark, sf_small):
-    alerts = ticks.stream_price_alerts(spark, sf_small)
-    view = ticks.recent_alerts_view(alerts, n=1)
-    assert view.groupBy("con_id").count().where("count > 1").count() == 0
-    assert view.count() == alerts.select("con_id").distinct().count()
-    assert_same_rows(view.select(F.col("con_id")).distinct(), alerts.select("con_id").distinct().toPandas())
+def test_last_hundred_alerts_of_each_contract_are_kept(spark, sf_small, tmp_path):
+    ordered = ticks.arrival_order(spark, sf_small)
+    ticks.write_price_alerts(spark, ordered, str(tmp_path / "checkpoint"), str(tmp_path / "out"), str(tmp_path / "recent"))
+    alerts = runner.read_appended(spark, str(tmp_path / "out"), ticks.ALERT_SCHEMA).toPandas()
+    newest = alerts.sort_values(["received_at", "ts", "price"]).groupby("con_id").tail(100)
+    assert_same_rows(runner.read_latest(spark, str(tmp_path / "recent")), newest)
 
 
 def test_job_counter_merge_keeps_five_latest_errors(spark):
