@@ -221,9 +221,11 @@ def integrity_log(
         F.to_json(F.struct("kind", "removed")).alias("details"),
     )
 
-    def ref(df: DataFrame, issue: str, key: str) -> DataFrame:
-        examples = F.slice(F.sort_array(F.collect_list(F.col(key).cast("string"))), 1, 5)
-        return df.agg(F.countDistinct(key).alias("n"), examples.alias("examples")).select(
+    def ref(df: DataFrame, issue: str, key: str, count=F.countDistinct) -> DataFrame:
+        ids = df.select(F.col(key).cast("string").alias("id")).where("id is not null")
+        examples = ids.orderBy("id").limit(5).agg(F.sort_array(F.collect_list("id")).alias("examples"))
+        found = ids.agg(count("id").alias("n")).unionByName(examples, allowMissingColumns=True)
+        return found.agg(F.max("n").alias("n"), F.max("examples").alias("examples")).select(
             F.lit("referential").alias("check_type"),
             null.alias("symbol"),
             null.alias("exec_id"),
@@ -235,18 +237,9 @@ def integrity_log(
 
     orphans = ref(integrity.orphan_executions(executions, order_updates), "orphan_order_ids", "order_id")
     symbols = ref(integrity.invalid_symbols(order_updates, contracts), "invalid_symbols", "symbol")
-    conids = integrity.invalid_conids(bars, ticks, snapshots, contracts)
-    conid_rows = conids.agg(F.count(F.lit(1)).alias("n"), F.slice(F.sort_array(F.collect_list(F.col("con_id").cast("string"))), 1, 5).alias("examples")).select(
-        F.lit("referential").alias("check_type"),
-        null.alias("symbol"),
-        null.alias("exec_id"),
-        F.lit("invalid_conids").alias("issue_type"),
-        null.alias("old_value"),
-        F.col("n").cast("string").alias("new_value"),
-        F.to_json(F.struct("n", "examples")).alias("details"),
-    )
+    conids = ref(integrity.invalid_conids(bars, ticks, snapshots, contracts), "invalid_conids", "con_id", F.count)
     out = pos
-    for part in (pnl, dups, orphans, symbols, conid_rows):
+    for part in (pnl, dups, orphans, symbols, conids):
         out = out.unionByName(part)
     return out
 
