@@ -178,9 +178,9 @@ def live_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.live_positions(Tables(spark, data_dir).position_snapshots)
 
 
-def list_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current submitted orders, newest first."""
-    return views.list_orders(Tables(spark, data_dir).order_updates, status="Submitted")
+def list_orders(spark: SparkSession, data_dir: str, status: str | None = None) -> DataFrame:
+    """Current state of every order, or of those with one status, newest first."""
+    return views.list_orders(Tables(spark, data_dir).order_updates, status=status)
 
 
 def activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,16 @@ def test_matches_sql_on_odd_rows(spark, data_root, func):
     assert_matches_sql(spark, func, f"{data_root}/odd")
 
 
+def test_every_order_is_listed_unless_a_status_is_given(spark, sf_small):
+    from fillwise.sources.tables import Tables
+
+    listed = desk.list_orders(spark, sf_small)
+    orders = Tables(spark, sf_small).order_updates.select("order_id").distinct().count()
+    assert listed.count() == orders > 0
+    filled = desk.list_orders(spark, sf_small, status="Filled")
+    assert 0 < filled.count() == listed.where("status = 'Filled'").count() < orders
+
+
 def test_next_trading_day_matches_brute_force(spark, sf_small):
     import datetime as dt
 
