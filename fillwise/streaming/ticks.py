@@ -2,8 +2,9 @@
 average signals, abrupt-move alerts, a two-hour price window and revalued positions.
 
 Event-time rules: ticks may arrive up to six hours behind the newest exchange time seen
-(``LATE_TICKS``); windows are final once the watermark passes them.  Per-contract state
-machines (range bars, alerts, price window) keep their state in ``applyInPandasWithState``.
+(``LATE_TICKS``); windows are final once the watermark passes them.  Range bars, alerts and
+the price window keep a small table per contract from batch to batch (open bar, last price,
+last two hours), and never hold all ticks of a contract in memory.
 Range bars and alerts depend on the order of arrival, so ``arrival_order`` first holds ticks
 until none that arrived earlier is expected; exact repeated ticks are skipped.
 """
@@ -13,11 +14,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fillwise.functions.keys import latest_positions
 from fillwise.functions.ticks import TICK_ORDER
@@ -165,96 +164,106 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- range bars
 
-RANGE_STATE = "bar_no bigint, start_ts timestamp, open double, high double, low double, close double, volume bigint"
-
-
-def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    """The group's rows of this micro-batch in arrival order."""
-    frames = [f for f in pdfs if not f.empty]
-    if not frames:
-        return None
-    return pd.concat(frames).sort_values(ARRIVAL_TOTAL_ORDER, na_position="first")
-
-
-def _range_bars_state(key, pdfs: Iterator[pd.DataFrame], state):
-    pdf = _batch_rows(pdfs)
-    if pdf is None:
-        return
-    rng = float(pdf["range_size"].iat[0])
-    cur = list(state.get) if state.exists else None
-    out = []
-    for ts, price, size in zip(pdf["ts"], pdf["price"], pdf["size"].fillna(0).astype("int64")):
-        if cur is None:
-            cur = [1, ts, price, price, price, price, int(size)]
-            continue
-        cur[3] = max(cur[3], price)
-        cur[4] = min(cur[4], price)
-        cur[5] = price
-        cur[6] += int(size)
-        if abs(price - cur[2]) >= rng:
-            out.append((key[0], cur[0], cur[1], ts, cur[2], cur[3], cur[4], cur[5], cur[6]))
-            cur = [cur[0] + 1, ts, price, price, price, price, 0]
-    state.update(tuple(cur))
-    if out:
-        yield pd.DataFrame(out, columns=batch_bars.BAR_COLUMNS)
-
-
-def range_bar_stream(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float = 20.0) -> DataFrame:
-    """Completed range bars per contract of ticks in arrival order; the open bar stays in state."""
+#: Completed bars, and each contract's bar still open after the batch.
+RANGE_STEPS = f"{batch_bars.BAR_SCHEMA}, done boolean"
+
+
+def _range_bar_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Range bars of rows sorted by contract, each starting with its open bar if it has one,
+    then in arrival order.  Only one Arrow batch is in memory."""
+    columns = [*batch_bars.BAR_COLUMNS, "done"]
+    cur = None  # [con_id, bar_no, start_ts, end_ts, open, high, low, close, volume, done]
+    for pdf in batches:
+        out = []
+        sizes = pdf["size"].fillna(0).astype("int64")
+        for con, no, ts, price, size, high, low, close, rng in zip(
+            pdf["con_id"], pdf["bar_no"], pdf["ts"], pdf["price"], sizes, pdf["high"], pdf["low"], pdf["close"], pdf["range_size"]
+        ):
+            if cur is None or cur[0] != con:
+                if cur is not None:
+                    out.append(cur)
+                cur = [con, 1, ts, pd.NaT, price, price, price, price, size, False]
+                if no > 0:
+                    cur[1], cur[5:8] = int(no), [high, low, close]
+                continue
+            cur[5], cur[6], cur[7] = max(cur[5], price), min(cur[6], price), price
+            cur[8] += size
+            if abs(price - cur[4]) >= rng:
+                out.append([*cur[:3], ts, *cur[4:9], True])
+                cur = [con, cur[1] + 1, ts, pd.NaT, price, price, price, price, 0, False]
+        if out:
+            yield pd.DataFrame(out, columns=columns)
+    if cur is not None:
+        yield pd.DataFrame([cur], columns=columns)
+
+
+def range_bar_steps(ticks: DataFrame, contracts: DataFrame, still_open: DataFrame | None, ticks_per_range: float = 20.0) -> DataFrame:
+    """Bars that a batch of ticks completes (``done``) and those open after it, going on from
+    the bars ``still_open`` before it."""
     sizes = contracts.select("con_id", (F.col("min_tick") * ticks_per_range).alias("range_size"))
-    t = ticks.where(F.col("price") > 0).join(F.broadcast(sizes), "con_id").select(
-        "con_id", "ts", "received_at", "price", "size", "range_size"
-    )
-    return t.groupBy("con_id").applyInPandasWithState(
-        _range_bars_state, batch_bars.BAR_SCHEMA, RANGE_STATE, "append", GroupStateTimeout.NoTimeout
+    none = F.lit(None).cast("double")
+    rows = ticks.where(F.col("price") > 0).join(F.broadcast(sizes), "con_id").select(
+        "con_id", F.lit(0).cast("bigint").alias("bar_no"), "received_at", "ts", "price", "size", none.alias("high"), none.alias("low"), none.alias("close"), "range_size"
     )
+    if still_open is not None:
+        rows = rows.unionByName(
+            still_open.select(
+                "con_id", "bar_no", F.lit(None).cast("timestamp").alias("received_at"), F.col("start_ts").alias("ts"), F.col("open").alias("price"),
+                F.col("volume").alias("size"), "high", "low", "close", none.alias("range_size"),
+            )
+        )
+    ordered = rows.repartition("con_id").sortWithinPartitions("con_id", F.desc("bar_no"), *ARRIVAL_TOTAL_ORDER)
+    return ordered.mapInPandas(_range_bar_steps, RANGE_STEPS)
 
 
 def stream_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range bars kept live per contract over the replayed tick stream."""
     ckpt, out = runner.workspace(spark, "range-bars")
-    s = range_bar_stream(arrival_order(spark, data_dir), Tables(spark, data_dir).contracts)
-    w = s.writeStream.outputMode("append").foreachBatch(lambda df, bid: runner.append_batch(df, out, bid))
-    runner.run_available(w, ckpt, "range_bars")
-    return runner.read_appended(spark, out, batch_bars.BAR_SCHEMA)
+    contracts = Tables(spark, data_dir).contracts
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = spark.read.schema(RANGE_STEPS).parquet(f"{out}/batch_id={batch_id - 1}").where("not done") if batch_id else None
+        runner.append_batch(range_bar_steps(batch, contracts, before), out, batch_id)
+
+    runner.run_available(arrival_order(spark, data_dir).writeStream.foreachBatch(write), ckpt, "range_bars")
+    return runner.read_appended(spark, out, RANGE_STEPS).where("done").drop("done")
 
 
 # ---------------------------------------------------------------- abrupt moves
 
 ALERT_SCHEMA = "con_id bigint, ts timestamp, received_at timestamp, prev_price double, price double, change_pct double, severity string"
-ALERT_STATE = "last_price double"
-
-
-def _alerts_state(key, pdfs: Iterator[pd.DataFrame], state, threshold: float = 1.0):
-    pdf = _batch_rows(pdfs)
-    if pdf is None:
-        return
-    prices = pdf["price"].to_numpy(dtype=np.float64)
-    prev = np.concatenate([[state.get[0] if state.exists else np.nan], prices[:-1]])
-    change = (prices - prev) / prev * 100
-    hit = np.abs(change) >= threshold
-    state.update((float(prices[-1]),))
-    if hit.any():
-        sel = pdf[hit]
-        c = change[hit]
-        sev = np.where(np.abs(c) >= 5, "critical", np.where(np.abs(c) >= 3, "warning", "info"))
-        yield pd.DataFrame(
-            {
-                "con_id": key[0],
-                "ts": sel["ts"].to_numpy(),
-                "received_at": sel["received_at"].to_numpy(),
-                "prev_price": prev[hit],
-                "price": prices[hit],
-                "change_pct": c,
-                "severity": sev,
-            }
-        )
 
 
-def price_alert_stream(ticks: DataFrame) -> DataFrame:
-    """Alerts for moves of at least 1 % from the contract's previous tick (arrival order)."""
-    t = ticks.where(F.col("price") > 0).select("con_id", "ts", "received_at", "price", "size")
-    return t.groupBy("con_id").applyInPandasWithState(_alerts_state, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
+def price_moves(ticks: DataFrame, last: DataFrame | None, threshold: float = 1.0) -> DataFrame:
+    """Alerts for moves of at least ``threshold`` % from the contract's previous tick (arrival
+    order); before a contract's first tick comes its price in ``last``.
+
+    Ticks are compared within an hour of arrival, and the first of each hour with the end of
+    the hour before it, so a contract's hours are worked on side by side.
+    """
+    from pyspark.sql import Window
+
+    t = ticks.where(F.col("price") > 0).select("con_id", *ARRIVAL_TOTAL_ORDER, F.date_trunc("hour", "received_at").alias("__hour"))
+    inside = t.withColumn("prev_price", F.lag("price").over(Window.partitionBy("con_id", "__hour").orderBy(*ARRIVAL_TOTAL_ORDER)))
+    tick = F.struct(*ARRIVAL_TOTAL_ORDER)
+    hours = t.groupBy("con_id", "__hour").agg(F.min(tick).alias("__first"), F.max(tick).alias("__last"))
+    before = F.lag("__last.price").over(Window.partitionBy("con_id").orderBy("__hour"))
+    starts = hours.select("con_id", "__hour", "__first.*", before.alias("prev_price"))
+    if last is not None:
+        starts = starts.join(last, "con_id", "left").withColumn("prev_price", F.coalesce("prev_price", "last_price")).drop("last_price")
+    change = (F.col("price") - F.col("prev_price")) / F.col("prev_price") * 100
+    size = F.abs("change_pct")
+    moves = inside.where(F.col("prev_price").isNotNull()).unionByName(starts).withColumn("change_pct", change)
+    return moves.where((size >= threshold) & ~F.isnan("change_pct")).select(
+        "con_id", "ts", "received_at", "prev_price", "price", "change_pct",
+        F.when(size >= 5, "critical").when(size >= 3, "warning").otherwise("info").alias("severity"),
+    )
+
+
+def last_prices(before: DataFrame | None, ticks: DataFrame) -> DataFrame:
+    """``last_price`` of each contract after a batch of ticks."""
+    new = ticks.where(F.col("price") > 0).groupBy("con_id").agg(F.max(F.struct(*ARRIVAL_TOTAL_ORDER)).alias("__l")).select("con_id", F.col("__l.price").alias("last_price"))
+    return new if before is None else before.join(new, "con_id", "left_anti").unionByName(new)
 
 
 def recent_alerts_view(alerts: DataFrame, n: int = 100) -> DataFrame:
@@ -266,14 +275,18 @@ def recent_alerts_view(alerts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def write_price_alerts(spark: SparkSession, ticks: DataFrame, checkpoint: str, out: str, recent: str) -> None:
-    """All alerts of ``ticks`` to ``out``, and the last hundred of each contract to ``recent``."""
+    """All alerts of ``ticks`` to ``out``, and the last hundred of each contract to ``recent``;
+    last prices are kept beside ``out``."""
+    prices = f"{out}-last"
+    keep_prices = runner.merge_into_state(spark, prices, last_prices)
     keep = runner.merge_into_state(spark, recent, lambda before, new: recent_alerts_view(new if before is None else before.unionByName(new)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        runner.append_batch(batch, out, batch_id)
+        runner.append_batch(price_moves(batch, runner.read_latest(spark, prices, before=batch_id)), out, batch_id)
+        keep_prices(batch, batch_id)
         keep(spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/batch_id={batch_id}"), batch_id)
 
-    runner.run_available(price_alert_stream(ticks).writeStream.outputMode("append").foreachBatch(write), checkpoint, "price_alerts")
+    runner.run_available(ticks.writeStream.foreachBatch(write), checkpoint, "price_alerts")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,53 +299,22 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- price window
 
 WINDOW_SCHEMA = "con_id bigint, ts timestamp, received_at timestamp, price double, size bigint"
-WINDOW_STATE = "ts array<timestamp>, received_at array<timestamp>, price array<double>, size array<bigint>"
-
-
-def _window_state(key, pdfs: Iterator[pd.DataFrame], state, hours: float = 2.0):
-    frames = [f[["ts", "received_at", "price", "size"]] for f in pdfs if not f.empty]
-    if state.exists and len(state.get[0]):
-        s = state.get
-        old = pd.DataFrame(
-            {"ts": list(s[0]), "received_at": list(s[1]), "price": list(s[2]), "size": pd.array(list(s[3]), dtype="Int64")}
-        )
-        frames.insert(0, old)
-    if not frames:
-        return
-    new = pd.concat([f.astype({"size": "Int64"}) for f in frames], ignore_index=True)
-    new = new.drop_duplicates()
-    newest = new["ts"].max()
-    kept = new[new["ts"] > newest - pd.Timedelta(hours=hours)].sort_values(["ts", "received_at", "price"])
-    size = kept["size"].astype("Int64")
-    state.update(
-        (
-            kept["ts"].tolist(),
-            kept["received_at"].tolist(),
-            kept["price"].astype(float).tolist(),
-            [None if pd.isna(v) else int(v) for v in size],
-        )
-    )
-    yield kept.assign(con_id=key[0])[["con_id", "ts", "received_at", "price", "size"]]
 
 
-def price_window_stream(ticks: DataFrame) -> DataFrame:
-    """Per contract, the ticks of the last two hours of exchange time (update mode: each
-    batch re-emits the window of every contract it touched)."""
-    t = ticks.where(F.col("price") > 0).select("con_id", "ts", "received_at", "price", "size")
-    return t.groupBy("con_id").applyInPandasWithState(_window_state, WINDOW_SCHEMA, WINDOW_STATE, "update", GroupStateTimeout.NoTimeout)
+def price_window(before: DataFrame | None, ticks: DataFrame, hours: int = 2) -> DataFrame:
+    """Per contract, the ticks of the last ``hours`` of exchange time, from the window before
+    and a batch of ticks; exact repeats once."""
+    t = ticks.where(F.col("price") > 0).select("con_id", "ts", "received_at", "price", F.col("size").cast("bigint").alias("size"))
+    rows = t if before is None else before.unionByName(t)
+    newest = rows.groupBy("con_id").agg(F.max("ts").alias("__newest"))
+    recent = rows.join(F.broadcast(newest), "con_id").where(F.col("ts") > F.col("__newest") - F.expr(f"INTERVAL {hours} HOURS"))
+    return recent.drop("__newest").dropDuplicates()
 
 
 def stream_price_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final two-hour price window per contract after replaying the tick stream."""
     ckpt, out = runner.workspace(spark, "price-window")
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        return previous.join(batch.select("con_id").distinct(), "con_id", "left_anti").unionByName(batch)
-
-    s = price_window_stream(runner.replay(spark, data_dir, "price_ticks"))
-    w = s.writeStream.outputMode("update").foreachBatch(runner.merge_into_state(spark, out, merge))
+    w = runner.replay(spark, data_dir, "price_ticks").writeStream.foreachBatch(runner.merge_into_state(spark, out, price_window))
     runner.run_available(w, ckpt, "price_window")
     latest = runner.read_latest(spark, out)
     return latest if latest is not None else spark.createDataFrame([], WINDOW_SCHEMA)
