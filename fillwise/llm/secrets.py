@@ -31,14 +31,22 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
 )
+#: A key up to its END line, or to the end of its own lines where that is missing; line ends
+#: may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*|[A-Za-z0-9+/]{24,}={0,2}))*"
+    r"(?:(?:[\r\n]|\\[nr])+[A-Za-z0-9+/]+={0,2}(?=[\r\n\\\"']|$))?)"
+)
 PROVIDER_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@[A-Za-z0-9.-]+"),
+    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]+:[^\s/:@]+@[A-Za-z0-9.-]+"),
 )
 SPANS = "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>"
 
