@@ -14,6 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillwise.functions.keys import attach_row
 from fillwise.llm.common import saved
 
 SPAN = 13
@@ -62,6 +63,23 @@ def _short(words: Column, length: int) -> Column:
     return F.transform(_upto(F.size(words) - length + 1), lambda i: F.struct(F.xxhash64(*_from(words, i, length)).alias("code"), (i - 1).alias("at"), i.alias("until")))
 
 
+def _bitmap(codes: DataFrame) -> DataFrame:
+    """One row with ``bits``: a bit is set for every code, at its remainder by their number (a power
+    of two, some 32 for each code up to 1 MB)."""
+    longs = 1 << min(17, max(0, codes.count() - 1).bit_length())
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("code", F.lit(64)).cast("int"))
+    held = codes.select(F.floor(F.pmod("code", F.lit(64 * longs)) / 64).alias("at"), bit.alias("bits"))
+    empty = codes.sparkSession.range(longs).select(F.col("id").alias("at"), F.lit(0).cast("bigint").alias("bits"))
+    filled = held.unionByName(empty).groupBy("at").agg(F.bit_or("bits").alias("bits"))
+    return filled.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda x: x.bits).alias("bits"))
+
+
+def _may_occur(code: Column, bits: Column) -> Column:
+    """Whether ``code`` is among those of the bitmap; a few others pass too."""
+    held = F.get(bits, F.floor(F.pmod(code, 64 * F.size(bits)) / 64).cast("int"))
+    return F.call_function("shiftrightunsigned", held, F.pmod(code, F.lit(64)).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``text_key`` (a hash of its text), ``n_words``, ``n_hit``
     (words inside passages of items) and ``items`` (ids of these items as sorted strings).
@@ -69,28 +87,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage is ``SPAN`` consecutive words of an item, or all words of a shorter one.  Null
     and empty texts have no words; items without words occur nowhere; an item without an id
     marks words but is not listed.  Repeated rows are reported each, rows with a null
-    ``doc_id`` too.  Empty tables on either side give no hits.
+    ``doc_id`` too.  Long texts are searched to their end.  Empty tables on either side give no
+    hits.
+
+    Texts are never shuffled: where a fingerprint may be one of the benchmark's, its words go on
+    from there, and only these are compared with the passages.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words_of(F.col("text")).alias("words")).where("size(words) > 0")
     items = saved(items, "benchmark-words")
     shorter = sorted(row[0] for row in items.where(F.size("words") < SPAN).select(F.size("words")).distinct().collect())
     shape = lambda length, found: F.transform(found, lambda x: F.struct(F.lit(length).alias("length"), x["code"].alias("code"), x["at"].alias("at"), x["until"].alias("until")))
     every = lambda words: F.concat(shape(SPAN, fingerprints(words)), *(shape(n, _short(words, n)) for n in shorter))
-    code = F.explode(let(F.col("words"), every)).alias("x")
 
-    own = items.select(F.least(F.size("words"), F.lit(SPAN)).alias("own"), code).where("x.length = own")
-    codes = saved(own.select("x.length", "x.code").distinct(), "benchmark-fingerprints")
+    own = items.select(F.least(F.size("words"), F.lit(SPAN)).alias("own"), F.explode(let(F.col("words"), every)).alias("x")).where("x.length = own")
+    bits = saved(_bitmap(own.select("x.code").distinct()), "benchmark-fingerprints")
     starts = F.explode(_upto(F.size("words") - F.least(F.size("words"), F.lit(SPAN)) + 1))
     passages = items.select("item", "words", starts.alias("i")).select("item", F.array_join(F.slice("words", F.col("i"), F.lit(SPAN)), " ").alias("passage"))
     passages = saved(passages.groupBy("passage").agg(F.collect_set("item").alias("items")), "benchmark-passages")
 
     texts = docs.select(F.col("doc_id").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    hits = texts.select("doc_id", "text_key", F.explode(let(words_of(F.col("text")), every)).alias("x")).select("doc_id", "text_key", "x.*")
-    hits = hits.join(codes, ["length", "code"]).select("doc_id", "text_key", F.struct("length", "at", "until").alias("hit"))
-    hits = saved(hits.groupBy("doc_id", "text_key").agg(F.collect_set("hit").alias("hits")), "fingerprint-hits")
-
-    once = texts.join(hits.withColumnRenamed("doc_id", "id"), ["text_key"]).where(F.col("doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["doc_id", "text_key"])
-    extended = once.select("doc_id", "text_key", F.explode(let(words_of(F.col("text")), _extended)).alias("x")).select("doc_id", "text_key", "x.*")
+    runs = let(words_of(F.col("text")), lambda words: _extended(words, F.filter(every(words), lambda x: _may_occur(x["code"], F.col("bits")))))
+    extended = attach_row(texts, bits).select("doc_id", "text_key", F.explode(runs).alias("x")).select("doc_id", "text_key", "x.*")
     found = extended.join(passages, "passage").groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("at", "until"))).alias("runs"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     )
@@ -101,9 +118,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _extended(words: Column) -> Column:
-    """The runs of words behind a document's ``hits``: ``at``, ``until`` and their text."""
-    runs = F.flatten(F.transform("hits", lambda h: F.transform(F.sequence(h["at"], h["until"] - 1), lambda at: F.struct(at.alias("at"), (at + h["length"]).alias("until")))))
+def _extended(words: Column, hits: Column) -> Column:
+    """The runs of ``words`` behind ``hits``: ``at``, ``until`` and their text."""
+    runs = F.flatten(F.transform(hits, lambda h: F.transform(F.sequence(h["at"], h["until"] - 1), lambda at: F.struct(at.alias("at"), (at + h["length"]).alias("until")))))
     return F.transform(runs, lambda r: F.struct(r["at"].alias("at"), r["until"].alias("until"), F.array_join(F.slice(words, r["at"] + 1, r["until"] - r["at"]), " ").alias("passage")))
 
 
@@ -122,5 +139,5 @@ def contaminated(share: int = 20) -> Column:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated ones; all columns stay, and so do all other rows."""
     bad = find_contamination(docs, benchmark).where(contaminated()).select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("bad_key"))
+    same = docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == bad["bad_key"])
     return docs.join(bad, same, "left_anti")
