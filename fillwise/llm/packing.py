@@ -104,8 +104,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = 2048, end_i
     Each document is its token ids and ``end_id``; ``room`` must be a power of two.  A null
     or empty text is its end id alone; repeated rows are packed like any others, and a null
     ``doc_id`` is kept.  An empty table gives no pieces.  ``group_bytes`` is the text a group
-    holds on average; groups are dealt by a hash of the row, so a task that runs again
-    returns the same sequences.
+    holds on average; groups are dealt by a hash of the row and its place in the input, so
+    equal rows spread too, and a task that runs again returns the same sequences.
     """
     if room & (room - 1):
         raise ValueError("room must be a power of two")
@@ -126,5 +126,5 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: int = 2048, end_i
         yield record_batch(rows, schema)
 
     slim = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    dealt = slim.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    dealt = slim.withColumn("part", F.pmod(F.xxhash64("doc_id", "text", F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("part").applyInArrow(run, PIECES)

@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow the data of each language and source.
 
 Fixed cutoffs that fit English news drop good German tables.  Here each measure of a text is
-summed up in a quantile sketch for its language and source; sketches merge, so groups too
-small for a threshold of their own use the one of all documents.
+summed up in a quantile sketch for its language and source; sketches merge, so each group's
+thresholds are drawn towards those of all documents, the more the smaller it is.
 """
 
 from __future__ import annotations
@@ -17,14 +17,16 @@ from fillwise.llm.common import map_texts, saved
 SYMBOLS = "#*$%&|<>"
 COUNTS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_lines bigint"
 
-#: Each measure: two counts to divide, and the least spread that its quartiles are taken to have.
-#: A short text may well say one line twice, so repeats get more room.
+#: Each measure: two counts to divide, and whether only texts above 0 set its thresholds (most
+#: texts repeat nothing; the question is how much those repeat that do).
 MEASURES = {
-    "word_length": ("word_chars", "n_words", 0.5),
-    "symbol_share": ("n_symbols", "word_chars", 0.02),
-    "dup_line_share": ("n_dup_lines", "n_lines", 0.1),
-    "repeat_share": ("n_repeat_words", "n_words", 0.1),
+    "word_length": ("word_chars", "n_words", False),
+    "symbol_share": ("n_symbols", "word_chars", False),
+    "dup_line_share": ("n_dup_lines", "n_lines", True),
+    "repeat_share": ("n_repeat_words", "n_words", True),
 }
+#: Room for a measure that is the same in most texts: a share of 1 %.
+LEAST_SPREAD = 0.01
 
 
 def measure(name: str) -> Column:
@@ -56,25 +58,33 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return map_texts(docs, text_counts, COUNTS, keep=("doc_id", "lang", "source"))
 
 
-def thresholds(counts: DataFrame, reach: float = 3.0, least_docs: int = 200) -> DataFrame:
+def thresholds(counts: DataFrame, reach: float = 3.0, weight: int = 200) -> DataFrame:
     """For each language and source, the ``low`` and ``high`` bound of every measure.
 
     A bound lies ``reach`` quartile distances outside the quartiles, so an even group loses
-    nothing and only texts far from their own kind fall out.  Groups of fewer than
-    ``least_docs`` documents take the bounds of all groups' merged sketches.
+    nothing and only texts far from their own kind fall out.  Quartiles are the mean of the
+    group's own and those of all texts, which count like ``weight`` texts of the group.
     """
-    sketches = counts.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(measure(m)).alias(m) for m in MEASURES))
-    sketches = saved(sketches, "quality-sketches")
+
+    def sketched(m: str) -> Column:
+        return F.kll_sketch_agg_double(F.when(measure(m) > 0, measure(m)) if MEASURES[m][2] else measure(m)).alias(m)
+
+    sketches = saved(counts.groupBy("lang", "source").agg(*map(sketched, MEASURES)), "quality-sketches")
     merged = sketches.agg(*(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)).first()
 
-    def bounds(m: str, least: float) -> Column:
-        enough = F.kll_sketch_get_n_double(m) >= least_docs
-        sketch = F.when(enough, F.col(m)).otherwise(F.lit(merged[m]).cast("binary"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        spread = F.greatest(high - low, F.lit(least)) * reach
+    def bounds(m: str) -> Column:
+        own, every = F.kll_sketch_get_n_double(m), F.lit(merged[m]).cast("binary")
+
+        def quartile(q: float) -> Column:
+            of_all = F.when(F.kll_sketch_get_n_double(every) > 0, F.kll_sketch_get_quantile_double(every, F.lit(q)))
+            of_own = F.when(own > 0, F.kll_sketch_get_quantile_double(F.col(m), F.lit(q)))
+            return (F.coalesce(of_own, F.lit(0.0)) * own + of_all * weight) / (own + weight)
+
+        low, high = quartile(0.25), quartile(0.75)
+        spread = F.greatest(high - low, F.lit(LEAST_SPREAD)) * reach
         return F.struct((low - spread).alias("low"), (high + spread).alias("high")).alias(f"{m}_bounds")
 
-    return sketches.select("lang", "source", *(bounds(m, least) for m, (_, _, least) in MEASURES.items()))
+    return sketches.select("lang", "source", *map(bounds, MEASURES))
 
 
 def filter_quality(docs: DataFrame, least_words: int = 50, most_repeated: float = 0.5, reach: float = 3.0) -> DataFrame:
@@ -88,7 +98,8 @@ def filter_quality(docs: DataFrame, least_words: int = 50, most_repeated: float
     bounds = thresholds(counts, reach=reach).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > F.lit(most_repeated) * F.col("n_words"))
-    within = [F.coalesce(measure(m).between(F.col(f"{m}_bounds.low"), F.col(f"{m}_bounds.high")), F.lit(True)) for m in MEASURES]
+    above_low = lambda m: F.lit(True) if MEASURES[m][2] else measure(m) >= F.col(f"{m}_bounds.low")
+    within = [F.coalesce(above_low(m) & (measure(m) <= F.col(f"{m}_bounds.high")), F.lit(True)) for m in MEASURES]
     verdict = within[0]
     for rule in within[1:]:
         verdict = verdict & rule

@@ -31,10 +31,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, parts: int = PARTS) -> Da
     ``size`` is the UTF-8 length of the text plus one (null: one), ``grown_shard`` the shard
     the row would have with one more.  ``slot`` numbers a shard's rows from 0 without a gap:
     rows are counted in ``parts`` parts of each shard, by a hash of the row, and numbered
-    within their part, so no shard passes through one task.  Repeated rows get a slot each,
+    within their part, so no shard passes through one task, nor do all rows without an id.  Repeated rows get a slot each,
     and an empty table gives no rows.
     """
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(parts)).alias("part")
+    part = F.pmod(F.xxhash64("doc_id", "text", F.lit("part")), F.lit(parts)).alias("part")
     shard = jump_shard(F.col("doc_id"), shards).alias("shard")
     counts = docs.select(shard, part).groupBy("shard", "part").agg(F.count("*").alias("held"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

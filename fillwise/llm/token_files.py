@@ -36,8 +36,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ids and ``end_id``.
 
     ``file_bytes`` is the text a file holds on average.  A null or empty text is its end id
-    alone; null ids come first; repeated rows are written as often as they come, in the
-    order of their texts.  An empty table makes a folder without documents.
+    alone; null ids come first; repeated rows are written as often as they come, and rows
+    of one id in the order of a hash of their texts.  However many rows share an id or have none,
+    files hold about as many rows each.  An empty table makes a folder without documents.
     """
     files = max(1, -(-text_bytes(docs) // file_bytes))
     slim = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
@@ -60,7 +61,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             table = np.array(entries, ENTRY).tobytes() + struct.pack(FOOTER, len(entries), MAGIC)
             yield pa.record_batch({"value": pa.array([SKIPPABLE + struct.pack("<I", len(table)) + table], pa.binary())})
 
-    ordered = slim.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    keyed = slim.withColumns({"key": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
+    ordered = keyed.repartitionByRange(files, "doc_id", "key", "row").sortWithinPartitions("doc_id", "key").select("doc_id", "text")
     blocks = ordered.mapInArrow(run, "value binary").select(F.col("value").cast("string").alias("value"))
     blocks.write.option("lineSep", SEPARATOR.decode()).option("compression", "none").text(path)
 

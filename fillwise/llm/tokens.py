@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import struct
 from functools import lru_cache
+from string import ascii_letters, ascii_lowercase
 from unicodedata import is_normalized
 
 import numpy as np
 
 IDS = np.dtype("<u4")
+MARKS = b".,;:!?"
 
 
 class Encoder(dict):
@@ -31,6 +33,8 @@ class Encoder(dict):
             self.letters = _Letters(self.tokenizer)
             self.tokenize = self.tokenizer.model.tokenize
             self.by_letters = self._letters("Spark") == parts[0] and self._letters("Äther") == parts[4]
+            letters = [self.letters[c] for c in ascii_letters]
+            self.plain_letters = self.by_letters and letters == [*ascii_lowercase, *ascii_lowercase]
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
@@ -49,14 +53,22 @@ class Encoder(dict):
         """Words of letters, with or without one closing mark, take a short way to their ids."""
         if len(self) >= self.remembered:
             self.clear()
-        text, ids = word.decode(), None
-        if self.by_letters and is_normalized("NFC", text):
-            if text.isalpha() and text.lower().isalpha():
-                ids = self[word.lower()] if word[0] < 91 and not word.islower() else self._letters(text)
-            elif word[-1:] in b".,;:!?" and text[:-1].isalpha():
-                ids = self[word[:-1]] + self[word[-1:]]
-        if ids is None:
-            ids = self._whole(text)
+        mark = word[-1:] if word[-1] in MARKS and len(word) > 1 else b""
+        stem = word[:-1] if mark else word
+        if self.plain_letters and stem.isalpha():
+            # letters of ASCII, which the tokenizer reads in lower case and leaves as they are
+            lower = stem.lower()
+            if lower != word:
+                ids = self[lower] + self[mark] if mark else self[lower]
+            else:
+                found = [t.id for t in self.tokenize(word.decode())]
+                ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            text = stem.decode()
+            if self.by_letters and text.isalpha() and text.lower().isalpha() and is_normalized("NFC", text):
+                ids = self[stem] + self[mark] if mark else self._letters(text)
+            else:
+                ids = self._whole(word.decode())
         self[word] = ids
         return ids
 
