@@ -4,21 +4,17 @@ Time bars are a plain grouped aggregate over (con_id, bin); open and close are t
 minimum and maximum of a struct led by the tick order, so the aggregate combines
 map-side and a hot contract is spread over its many bins.  Tick and volume bars need a
 tick's position or cumulative size within its contract; those come from the chunked
-ordered scan.  Range bars depend on the bar's own open price, so they are a sequential
-state machine per contract; it runs over sorted partitions with bounded memory.
+ordered scan.  Range bars depend on the bar's own open price; ``range_bars`` splits them by day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.functions.ordered import ordered_scan
 from fillwise.functions.ticks import TICK_ORDER, TICK_TOTAL_ORDER, clean_ticks
+from fillwise.operators.range_bars import range_bars
 
 BAR_COLUMNS = ["con_id", "bar_no", "start_ts", "end_ts", "open", "high", "low", "close", "volume"]
 BAR_SCHEMA = (
@@ -108,58 +104,6 @@ def volume_bars(ticks: DataFrame, n: int = 5000, chunk_unit: str = "hour") -> Da
     return _numbered_bars(numbered).select(*BAR_COLUMNS)
 
 
-def _range_bar_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Range-bar state machine over ticks sorted by (con_id, tick order).
-
-    Carries the open bar across Arrow batches, so memory stays at one batch however many
-    ticks a contract has.  Emits only completed bars.
-    """
-    cur = None  # [con_id, bar_no, start_ts, open, high, low, close, volume]
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        con = pdf["con_id"].to_numpy()
-        ts = pdf["ts"].to_numpy()
-        price = pdf["price"].to_numpy(dtype=np.float64)
-        size = pdf["size"].fillna(0).to_numpy(dtype=np.int64)
-        rng = pdf["range_size"].to_numpy(dtype=np.float64)
-        out = []
-        for i in range(len(pdf)):
-            p = price[i]
-            if cur is None or cur[0] != con[i]:
-                cur = [con[i], 1, ts[i], p, p, p, p, int(size[i])]
-                continue
-            if p > cur[4]:
-                cur[4] = p
-            if p < cur[5]:
-                cur[5] = p
-            cur[6] = p
-            cur[7] += int(size[i])
-            if abs(p - cur[3]) >= rng[i]:
-                out.append((cur[0], cur[1], cur[2], ts[i], cur[3], cur[4], cur[5], cur[6], cur[7]))
-                cur = [con[i], cur[1] + 1, ts[i], p, p, p, p, 0]
-        if out:
-            yield pd.DataFrame(out, columns=BAR_COLUMNS)
-
-
-def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float = 20.0) -> DataFrame:
-    """Range bars per contract; range = ``ticks_per_range`` x the contract's min_tick.
-
-    A bar closes at the first tick whose price is at least the range away from the bar's
-    open; the next bar opens at that tick with volume 0.  The unfinished last bar is
-    dropped.  Ticks are hash-partitioned by contract and sorted within partitions, then
-    streamed through the state machine batch by batch.
-    """
-    sizes = contracts.select("con_id", (F.col("min_tick") * ticks_per_range).alias("range_size"))
-    prepared = (
-        clean_ticks(ticks)
-        .join(F.broadcast(sizes), "con_id")
-        .select("con_id", "ts", "received_at", "price", "size", "symbol", "exchange", "range_size")
-    )
-    ordered = prepared.repartition("con_id").sortWithinPartitions("con_id", *TICK_TOTAL_ORDER)
-    return ordered.mapInPandas(_range_bar_partition, BAR_SCHEMA)
-
-
 def range_bars_plain(prices: list[float], sizes: list[int], range_size: float) -> list[tuple]:
     """Plain-Python range bars over one contract's ordered ticks (for checks)."""
     bars, cur = [], None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwise.operators import bars, signals
+from fillwise.operators import bars, continuous, execution_quality, signals, walk_forward
 from fillwise.sources.tables import Tables
 
 
@@ -60,3 +60,20 @@ def strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     from fillwise.operators import backtest
 
     return backtest.strategy_performance(Tables(spark, data_dir).price_ticks)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of the cross strategy chosen on prices before April 2024 and tested on later ones."""
+    return walk_forward.walk_forward_backtest(Tables(spark, data_dir).price_ticks, split="2024-04-01")
+
+
+def continuous_futures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous daily series of every futures root."""
+    t = Tables(spark, data_dir)
+    return continuous.continuous_futures(t.contracts, t.price_ticks)
+
+
+def execution_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fill against the last market price before it."""
+    t = Tables(spark, data_dir)
+    return execution_quality.execution_slippage(t.executions, t.price_ticks)

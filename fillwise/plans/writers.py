@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillwise.functions.keys import pick_per_key
-from fillwise.operators import calendars, downloads, integrity, upserts
+from fillwise.operators import calendars, downloads, execution_quality, gaps, integrity, upserts
 from fillwise.session import fresh_dir
 from fillwise.sources import sinks
 from fillwise.sources.tables import Tables
@@ -129,3 +129,78 @@ def order_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     out = spark.read.parquet(f"{store}/checked")
     out.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{store}/order_quarantine")
     return out
+
+
+BAR_ORIGIN = ["con_id", "bar_size", "bar_time", "open", "high", "low", "close", "volume", "ticks", "origin"]
+REPAIRED_BARS = (
+    "con_id bigint, bar_size string, bar_time timestamp, open double, high double, low double, close double, "
+    "volume bigint, ticks bigint, origin string, bar_date date"
+)
+
+
+def repair_bar_table(spark: SparkSession, ticks: DataFrame, table: str) -> int:
+    """Add the bars that the bar table lacks, rebuilt from ``ticks``; returns how many.  The table
+    has its own bars by then, so repairing it again adds none."""
+    stored = spark.read.schema(REPAIRED_BARS).parquet(table)
+    staged = f"{fresh_dir(spark, 'rebuilt-bars')}/bars"
+    gaps.missing_bars(stored, ticks).withColumn("origin", F.lit("rebuilt")).select(*BAR_ORIGIN).write.parquet(staged)
+    found = spark.read.schema(REPAIRED_BARS).parquet(staged)
+    sinks.write_partitioned(found.withColumn("bar_date", F.to_date("bar_time")), table, ["bar_date"], mode="append")
+    return found.count()
+
+
+def bar_gap_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bar history with one bar for each contract, size and time, each marked as
+    ``downloaded`` or ``rebuilt``, and return the rebuilt ones."""
+    t = Tables(spark, data_dir)
+    table = f"{fresh_dir(spark, 'repaired-bars')}/bars"
+    bars = downloads.merge_upsert_bars(t.bar_history).withColumns({"ticks": F.lit(None).cast("bigint"), "origin": F.lit("downloaded")}).select(*BAR_ORIGIN)
+    sinks.write_partitioned(bars.withColumn("bar_date", F.to_date("bar_time")), table, ["bar_date"], mode="append")
+    repair_bar_table(spark, t.price_ticks, table)
+    return spark.read.schema(REPAIRED_BARS).parquet(table).where("origin = 'rebuilt'").select(*BAR_ORIGIN[:-1])
+
+
+INTEGRITY_LOG = "check_type string, symbol string, exec_id string, issue_type string, old_value string, new_value string, details string, checked_at timestamp"
+
+
+def append_findings(spark: SparkSession, findings: DataFrame, log: str) -> int:
+    """Append ``findings`` (the columns of the integrity log but ``checked_at``) to the log, without
+    those that it holds already; returns how many were new."""
+    names = [c for c in findings.columns]
+    staged = f"{fresh_dir(spark, 'findings')}/rows"
+    new = findings.dropDuplicates()
+    if sinks.table_exists(spark, log):
+        held = spark.read.schema(INTEGRITY_LOG).parquet(log).select(*(F.col(c).alias(f"held_{c}") for c in names))
+        same = F.lit(True)
+        for c in names:
+            same = same & F.col(c).eqNullSafe(F.col(f"held_{c}"))
+        new = new.join(held, same, "left_anti")
+    new.withColumn("checked_at", F.lit(_now())).write.parquet(staged)
+    found = spark.read.schema(INTEGRITY_LOG).parquet(staged)
+    found.write.mode("append").parquet(log)
+    return found.count()
+
+
+def order_findings(differences: DataFrame) -> DataFrame:
+    """Differences between orders and fills as rows of the integrity log."""
+    null = F.lit(None).cast("string")
+    return differences.select(
+        F.lit("order").alias("check_type"),
+        null.alias("symbol"),
+        null.alias("exec_id"),
+        F.concat(F.lit("order_"), F.col("issue")).alias("issue_type"),
+        F.col("reported").cast("string").alias("old_value"),
+        F.col("executed").cast("string").alias("new_value"),
+        F.to_json(F.struct("order_id", "difference")).alias("details"),
+    )
+
+
+def order_fill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose reported filled quantity isn't the sum of their fills; each difference is
+    appended to the integrity log once."""
+    t = Tables(spark, data_dir)
+    store = fresh_dir(spark, "order-check")
+    execution_quality.order_fill_reconciliation(t.executions, t.order_updates).write.parquet(f"{store}/differences")
+    found = spark.read.parquet(f"{store}/differences")
+    append_findings(spark, order_findings(found), f"{store}/integrity_log")
+    return found

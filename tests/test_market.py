@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,21 @@ def test_range_bars_match_plain_python(spark, sf_small):
     assert got_rows == sorted(expected)
 
 
+def test_range_bars_span_days(spark):
+    """A busy contract whose bars last from minutes to weeks, and one with equal prices."""
+    rng, price, rows = random.Random(4), 100.0, []
+    for i in range(3000):
+        price = round(price + rng.choice([-0.5, 0, 0.5]) * (5 if i % 900 < 90 else 1), 1)
+        rows.append((1, i * 17, price, i % 4))
+    rows += [(2, i * 700, 50, 1) for i in range(40)]
+    contracts = spark.createDataFrame([(1, 0.2), (2, 0.2)], "con_id bigint, min_tick double")
+    got = bars.range_bars(_ticks(spark, rows), contracts, ticks_per_range=20).orderBy("con_id", "bar_no").collect()
+    held = [(p, s) for c, _, p, s in rows if c == 1]
+    assert [(r.open, r.high, r.low, r.close, r.volume) for r in got] == bars.range_bars_plain(*map(list, zip(*held)), 4.0)
+    assert [r.bar_no for r in got] == [*range(1, len(got) + 1)] and max(r.end_ts - r.start_ts for r in got).days > 1
+    assert all(a.end_ts == b.start_ts for a, b in zip(got, got[1:]))
+
+
 def test_tick_and_volume_bars_span_chunks(spark):
     # 250 ticks over several hours: chunk boundaries fall inside bars
     rows = [(7, i * 3, 100 + (i % 13), 40 + i % 7) for i in range(250)]
