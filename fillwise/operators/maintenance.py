@@ -112,7 +112,7 @@ def storage_stats(tables: dict[str, tuple[DataFrame, str]], top: int = 3) -> Dat
         per_day = attach_row(days, newest_day)
         share = per_day.agg(
             F.count(F.lit(1)).alias("partitions"),
-            (F.count(F.when(F.col("day") < F.date_sub("newest_day", age), 1)) / F.count(F.lit(1))).alias("compressible_share"),
+            F.try_divide(F.count(F.when(F.col("day") < F.date_sub("newest_day", age), 1)), F.count(F.lit(1))).alias("compressible_share"),
         )
         span = meta.agg(F.count(F.lit(1)).alias("rows"), F.min("t").alias("oldest"), F.max("t").alias("newest"))
         row = span

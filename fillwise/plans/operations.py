@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwise.operators import bus, integrity, jobs
+from fillwise.operators import bus, documents, integrity, jobs
 from fillwise.sources.tables import Tables
 
 JOBS_AS_OF = "2024-06-30 00:00:00"
@@ -116,3 +116,8 @@ def connection_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty newest alerts."""
     return bus.recent_alerts(Tables(spark, data_dir).bus_messages, n=50, only_critical=False)
+
+
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every bus message's payload, at any depth."""
+    return documents.message_fields(Tables(spark, data_dir).bus_messages)

@@ -52,8 +52,9 @@ def merge_bar_downloads(spark: SparkSession, bars: DataFrame, table: str, stagin
     date): per (con_id, bar_size, bar_time) the latest download wins, against both the
     batch and the stored rows.  Merging the same downloads again changes nothing."""
     incoming = downloads.merge_upsert_bars(bars)
+    schema = incoming.withColumn("bar_date", F.to_date("bar_time")).schema
     if sinks.table_exists(spark, table):
-        stored = spark.read.parquet(table).select(*bars.columns)
+        stored = sinks.read_partitioned(spark, table, schema).select(*bars.columns)
         touched = incoming.select("bar_size", F.to_date("bar_time").alias("bar_date")).distinct()
         current = stored.withColumn("bar_date", F.to_date("bar_time")).join(touched, ["bar_size", "bar_date"], "left_semi")
         incoming = downloads.merge_upsert_bars(current.select(*bars.columns).unionByName(incoming))
@@ -62,7 +63,7 @@ def merge_bar_downloads(spark: SparkSession, bars: DataFrame, table: str, stagin
         sinks.overwrite_partitions(spark, rows, table, ["bar_size", "bar_date"], staging)
     else:
         sinks.write_partitioned(rows, table, ["bar_size", "bar_date"])
-    return spark.read.parquet(table).select(*bars.columns)
+    return sinks.read_partitioned(spark, table, schema).select(*bars.columns)
 
 
 def merge_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +96,12 @@ def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     store = fresh_dir(spark, "dedupe")
     kept = integrity.remove_duplicates(t.executions)
-    sinks.write_partitioned(kept.withColumn("trade_date", F.to_date("time")), f"{store}/executions", ["trade_date"])
+    kept = kept.withColumn("trade_date", F.to_date("time"))
+    sinks.write_partitioned(kept, f"{store}/executions", ["trade_date"])
     report = integrity.duplicate_report(t.executions, t.order_updates, t.bar_history)
     total = report.agg(F.sum("removed").cast("bigint").alias("removed")).select(F.lit("total").alias("kind"), "removed")
     report.unionByName(total).write.mode("overwrite").parquet(f"{store}/report")
-    return spark.read.parquet(f"{store}/executions").select(*t.executions.columns)
+    return sinks.read_partitioned(spark, f"{store}/executions", kept.schema).select(*t.executions.columns)
 
 
 def cascade_delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:

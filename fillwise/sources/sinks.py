@@ -68,7 +68,7 @@ def upsert_partitioned(
     if not table_exists(spark, path):
         write_partitioned(rows, path, partition_by)
         return
-    stored = spark.read.parquet(path).select(*rows.columns)
+    stored = read_partitioned(spark, path, rows.schema).select(*rows.columns)
     touched = rows.select(*partition_by).distinct()
     both = stored.join(touched, list(partition_by), "left_semi").withColumn("__src", F.lit(0)).unionByName(
         rows.withColumn("__src", F.lit(1))
