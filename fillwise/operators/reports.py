@@ -180,29 +180,22 @@ def daily_reports(executions: DataFrame, snapshots: DataFrame) -> DataFrame:
 LOG_SCHEMA_COLUMNS = ["check_type", "symbol", "exec_id", "issue_type", "old_value", "new_value", "details"]
 
 
-def integrity_log(
-    executions: DataFrame,
-    order_updates: DataFrame,
-    snapshots: DataFrame,
-    contracts: DataFrame,
-    bars: DataFrame,
-    ticks: DataFrame,
-    as_of,
-) -> DataFrame:
-    """All findings of a full integrity run as log rows: position and FIFO P&L mismatches,
-    duplicates removed per kind and the three referential checks (with up to five example
-    ids)."""
-    null = F.lit(None).cast("string")
-    pos = positions.verify_positions(executions, snapshots).select(
+def position_findings(mismatches: DataFrame) -> DataFrame:
+    """Position mismatches as rows of the integrity log."""
+    return mismatches.select(
         F.lit("position").alias("check_type"),
         "symbol",
-        null.alias("exec_id"),
+        F.lit(None).cast("string").alias("exec_id"),
         F.lit("position_mismatch").alias("issue_type"),
         F.col("stored_position").cast("string").alias("old_value"),
         F.col("recalc_position").cast("string").alias("new_value"),
         F.to_json(F.struct("account_id", "con_id", "diff", "corrected_avg_price")).alias("details"),
     )
-    pnl = fifo.verify_pnl_fifo(executions, as_of).select(
+
+
+def pnl_findings(mismatches: DataFrame) -> DataFrame:
+    """P&L mismatches as rows of the integrity log."""
+    return mismatches.select(
         F.lit("pnl").alias("check_type"),
         "symbol",
         "exec_id",
@@ -211,6 +204,40 @@ def integrity_log(
         F.col("recalc").cast("string").alias("new_value"),
         F.to_json(F.struct("account_id", "diff")).alias("details"),
     )
+
+
+def reference_findings(df: DataFrame, issue: str, key: str, count=F.countDistinct) -> DataFrame:
+    """One row of the integrity log: how many ids refer to nothing, and up to five of them."""
+    null = F.lit(None).cast("string")
+    ids = df.select(F.col(key).cast("string").alias("id")).where("id is not null")
+    examples = ids.orderBy("id").limit(5).agg(F.sort_array(F.collect_list("id")).alias("examples"))
+    found = ids.agg(count("id").alias("n")).unionByName(examples, allowMissingColumns=True)
+    return found.agg(F.max("n").alias("n"), F.max("examples").alias("examples")).select(
+        F.lit("referential").alias("check_type"),
+        null.alias("symbol"),
+        null.alias("exec_id"),
+        F.lit(issue).alias("issue_type"),
+        null.alias("old_value"),
+        F.col("n").cast("string").alias("new_value"),
+        F.to_json(F.struct("n", "examples")).alias("details"),
+    )
+
+
+def integrity_log(
+    executions: DataFrame,
+    order_updates: DataFrame,
+    snapshots: DataFrame,
+    contracts: DataFrame,
+    bars: DataFrame,
+    ticks: DataFrame,
+    as_of,
+) -> DataFrame:
+    """All findings of a full integrity run as log rows: position and FIFO P&L mismatches,
+    duplicates removed per kind and the three referential checks (with up to five example
+    ids)."""
+    null = F.lit(None).cast("string")
+    pos = position_findings(positions.verify_positions(executions, snapshots))
+    pnl = pnl_findings(fifo.verify_pnl_fifo(executions, as_of))
     dups = integrity.duplicate_report(executions, order_updates, bars).select(
         F.lit("duplicate").alias("check_type"),
         null.alias("symbol"),
@@ -221,23 +248,9 @@ def integrity_log(
         F.to_json(F.struct("kind", "removed")).alias("details"),
     )
 
-    def ref(df: DataFrame, issue: str, key: str, count=F.countDistinct) -> DataFrame:
-        ids = df.select(F.col(key).cast("string").alias("id")).where("id is not null")
-        examples = ids.orderBy("id").limit(5).agg(F.sort_array(F.collect_list("id")).alias("examples"))
-        found = ids.agg(count("id").alias("n")).unionByName(examples, allowMissingColumns=True)
-        return found.agg(F.max("n").alias("n"), F.max("examples").alias("examples")).select(
-            F.lit("referential").alias("check_type"),
-            null.alias("symbol"),
-            null.alias("exec_id"),
-            F.lit(issue).alias("issue_type"),
-            null.alias("old_value"),
-            F.col("n").cast("string").alias("new_value"),
-            F.to_json(F.struct("n", "examples")).alias("details"),
-        )
-
-    orphans = ref(integrity.orphan_executions(executions, order_updates), "orphan_order_ids", "order_id")
-    symbols = ref(integrity.invalid_symbols(order_updates, contracts), "invalid_symbols", "symbol")
-    conids = ref(integrity.invalid_conids(bars, ticks, snapshots, contracts), "invalid_conids", "con_id", F.count)
+    orphans = reference_findings(integrity.orphan_executions(executions, order_updates), "orphan_order_ids", "order_id")
+    symbols = reference_findings(integrity.invalid_symbols(order_updates, contracts), "invalid_symbols", "symbol")
+    conids = reference_findings(integrity.invalid_conids(bars, ticks, snapshots, contracts), "invalid_conids", "con_id", F.count)
     out = pos
     for part in (pnl, dups, orphans, symbols, conids):
         out = out.unionByName(part)

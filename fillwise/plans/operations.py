@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillwise.operators import bus, documents, integrity, jobs
+from fillwise.operators import bus, documents, integrity, jobs, reports
+from fillwise.plans import writers
+from fillwise.session import fresh_dir
 from fillwise.sources.tables import Tables
 
 JOBS_AS_OF = "2024-06-30 00:00:00"
@@ -70,9 +72,13 @@ def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_executions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order ids on fills without order history."""
-    t = Tables(spark, data_dir)
-    return integrity.orphan_executions(t.executions, t.order_updates)
+    """Order ids on fills without order history; their number and five of them are appended to the
+    integrity log."""
+    t, store = Tables(spark, data_dir), fresh_dir(spark, "orphans")
+    integrity.orphan_executions(t.executions, t.order_updates).write.parquet(f"{store}/orphans")
+    found = spark.read.parquet(f"{store}/orphans")
+    writers.append_findings(spark, reports.reference_findings(found, "orphan_order_ids", "order_id"), f"{store}/integrity_log")
+    return found
 
 
 def invalid_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

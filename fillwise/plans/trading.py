@@ -7,8 +7,12 @@ parameters (report day 2024-03-15, P&L range 2024-01-01 .. 2024-06-30, and so on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fillwise.operators import fifo, performance, positions
+from fillwise.operators import fifo, performance, positions, reports
+from fillwise.plans import writers
+from fillwise.session import fresh_dir
+from fillwise.sources import sinks
 from fillwise.sources.tables import Tables
 
 REPORT_DAY = "2024-03-15"
@@ -74,8 +78,14 @@ def fifo_realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_pnl_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent fills whose reported P&L disagrees with FIFO."""
-    return fifo.verify_pnl_fifo(Tables(spark, data_dir).executions, CHECK_AS_OF)
+    """Recent fills whose reported P&L disagrees with FIFO.  Each is appended to the integrity log,
+    and the fills are written with the corrected P&L."""
+    executions, store = Tables(spark, data_dir).executions, fresh_dir(spark, "pnl-check")
+    fifo.verify_pnl_fifo(executions, CHECK_AS_OF).write.parquet(f"{store}/mismatches")
+    found = spark.read.parquet(f"{store}/mismatches")
+    writers.append_findings(spark, reports.pnl_findings(found), f"{store}/integrity_log")
+    sinks.write_partitioned(reports.corrected_fills(executions).withColumn("day", F.to_date("time")), f"{store}/executions", ["day"])
+    return found
 
 
 def recalc_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +94,14 @@ def recalc_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broker positions that disagree with the fills."""
-    t = Tables(spark, data_dir)
-    return positions.verify_positions(t.executions, t.position_snapshots)
+    """Broker positions that disagree with the fills.  Each is appended to the integrity log, and
+    the positions are written with the corrected values."""
+    t, store = Tables(spark, data_dir), fresh_dir(spark, "position-check")
+    positions.verify_positions(t.executions, t.position_snapshots).write.parquet(f"{store}/mismatches")
+    found = spark.read.parquet(f"{store}/mismatches")
+    writers.append_findings(spark, reports.position_findings(found), f"{store}/integrity_log")
+    reports.corrected_positions(t.executions, t.position_snapshots).write.parquet(f"{store}/positions")
+    return found
 
 
 def position_summary(spark: SparkSession, data_dir: str) -> DataFrame:

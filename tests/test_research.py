@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillwise.operators import continuous, execution_quality, gaps, walk_forward
-from fillwise.plans import market, writers
+from fillwise.plans import market, operations, trading, writers
 from fillwise.session import fresh_dir
 from tests.compare import assert_matches_sql
 
@@ -99,3 +99,17 @@ def test_findings_are_logged_once(spark, tmp_path):
     log = f"{tmp_path}/log"
     assert [writers.append_findings(spark, x, log) for x in (found.limit(1), found, found)] == [1, 1, 0]
     assert spark.read.parquet(log).count() == 2
+
+
+@pytest.mark.parametrize("job, issue, table", [(trading.verify_pnl_fifo, "pnl_mismatch", "executions"), (trading.verify_positions, "position_mismatch", "positions"), (operations.orphan_executions, "orphan_order_ids", None)])
+def test_checks_log_what_they_find(spark, sf_small, monkeypatch, tmp_path, job, issue, table):
+    for module in (trading, operations):
+        monkeypatch.setattr(module, "fresh_dir", lambda *_: f"{tmp_path}/store")
+    found = job(spark, sf_small).count()
+    log = spark.read.parquet(f"{tmp_path}/store/integrity_log").collect()
+    assert found and {r.issue_type for r in log} == {issue}
+    assert len(log) == (found if table else 1)
+    if table:
+        assert spark.read.parquet(f"{tmp_path}/store/{table}").count() > found
+    else:
+        assert f'"n":{found}' in log[0].details
