@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.llm.bktree import BKTree
@@ -93,20 +93,31 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     component); repeated rows are returned as often as they come; an empty table gives none.
     """
     prints = saved(map_texts(docs, lambda text: (simhash(text, shingle),), "code bigint"), "fingerprints")
-    codes = saved(prints.groupBy("code").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    named = _roots(prints, F.min("doc_id"), radius).withColumnRenamed("first", "component_id")
+    return prints.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _roots(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """Each distinct ``code``, its group's ``root`` and the least ``first`` of the whole group."""
+    codes = saved(prints.groupBy("code").agg(first.alias("first")), "distinct-fingerprints")
     roots = connected_components(near_fingerprints(codes.select("code"), radius), "a", "b").toDF("code", "root")
     grouped = codes.join(roots, "code", "left").withColumn("root", F.coalesce("root", "code"))
-    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "root").select("code", "component_id")
-    return prints.join(named, "code").select("doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    return grouped.drop("first").join(grouped.groupBy("root").agg(F.min("first").alias("first")), "root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    All columns stay.  Rows that repeat an id and its text are reduced to one; rows without an
-    id cannot be named by a group and stay.
+    All columns stay.  An id that comes with several texts names several documents, of which
+    each group keeps one at most; documents without an id come after all others.  Rows that
+    repeat an id and its text are reduced to one, and null texts count as empty.
     """
-    groups = group_near_duplicates(docs, shingle, radius)
-    keep = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
+    mark = "text_hash"
+    while mark in map(str.lower, docs.columns):
+        mark += "_"
+    marked = docs.withColumn(mark, F.xxhash64(F.coalesce("text", F.lit(""))))
+    prints = map_texts(marked.withColumn("doc_id", F.col("doc_id").cast("bigint")), lambda text: (simhash(text, shingle),), "code bigint", ("doc_id", mark))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(mark).alias("hash"))
+    keep = _roots(saved(prints, "fingerprints"), F.min(first), radius).select("first.*").distinct()
+    kept = marked.join(keep, marked["doc_id"].eqNullSafe(keep["doc_id"]) & (marked[mark] == keep["hash"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", mark]).drop(mark)
