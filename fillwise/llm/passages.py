@@ -3,8 +3,8 @@
 A string of ``LENGTH`` bytes is represented by the least hash of the ``GRAM``-byte strings in
 it, so equal strings always meet in the same shard.  Documents are kept in blocks.  A first
 exchange finds the hashes that come up in more than one document; a second one sends the
-text around those, each text once per block, to the shards, where a suffix array brings
-equal strings together and tells the first document that has each.
+text around those, each text once per block, to the shards, where a suffix array and its
+common prefixes bring equal strings together and tell the first document that has each.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillwise.llm.common import arrow_schema, record_batch, saved, text_bytes
-from fillwise.llm.suffix_array import suffix_array
+from fillwise.llm.suffix_array import common_prefixes, suffix_array
 
 LENGTH = 50
 GRAM = 24
 HASH_BYTES = 6
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 8 << 20
-NO_ID = np.iinfo(np.int64).max
+LARGEST_ID = np.iinfo(np.int64).max
 REPORT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
 
 
@@ -58,10 +58,15 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Block:
-    """Some documents in ascending order of their ids, and their stretches."""
+    """Some documents in ascending order of their ids, and their stretches.
+
+    Those without an id come last; ``ids`` has none for them, and they count as the largest.
+    """
 
     def __init__(self, ids: bytes, lengths: bytes, texts: bytes):
-        self.ids, self.lengths = np.frombuffer(ids, np.int64), np.frombuffer(lengths, np.int64)
+        named, self.lengths = np.frombuffer(ids, np.int64), np.frombuffer(lengths, np.int64)
+        self.named = len(named)
+        self.ids = np.append(named, np.full(len(self.lengths) - len(named), LARGEST_ID))
         self.text = zstandard.ZstdDecompressor().decompress(texts)
         self.ends = np.cumsum(self.lengths)
         self.first, self.stop, self.key = stretches(np.frombuffer(self.text, np.uint8), self.ends)
@@ -86,13 +91,13 @@ def _blocks(docs: DataFrame) -> DataFrame:
         held, size = [], 0
 
         def block() -> pa.RecordBatch:
-            held.sort(key=lambda x: x[0])
-            ids, lengths = np.array([x[0] for x in held], np.int64), np.array([len(x[1]) for x in held], np.int64)
+            held.sort(key=lambda x: (x[0] is None, x[0]))
+            ids, lengths = np.array([x[0] for x in held if x[0] is not None], np.int64), np.array([len(x[1]) for x in held], np.int64)
             return record_batch([(ids.tobytes(), lengths.tobytes(), zstandard.ZstdCompressor(3).compress(b"".join(x[1] for x in held)))], schema)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append((NO_ID if doc_id is None else doc_id, text))
+                held.append((doc_id, text))
                 size += len(text)
                 if size >= BLOCK_BYTES:
                     yield block()
@@ -157,12 +162,7 @@ def _first_owners(texts: list[bytes], keys: np.ndarray, owners: np.ndarray) -> l
     text_at = np.repeat(np.arange(len(mixed)), lengths)
     order = suffix_array(data, LENGTH)
     order = order[order + LENGTH <= ends[text_at[order]]]
-    eight = np.lib.stride_tricks.as_strided(data[:8].view(np.uint64), (len(data) - 7,), (1,))
-    common = np.ones(len(order) - 1, bool)
-    for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        left = np.flatnonzero(common)
-        common[left] = eight[order[left] + at] == eight[order[left + 1] + at]
-    new = np.flatnonzero(np.append(True, ~common))
+    new = np.flatnonzero(np.append(True, common_prefixes(data, order, LENGTH)[order[1:]] < LENGTH))
     least = np.minimum.reduceat(owners[mixed][text_at[order]], new)
     found = np.empty(len(data), np.int64)
     found[order] = np.repeat(least, np.diff(np.append(new, len(order))))
@@ -176,8 +176,8 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
     starts in a document with a smaller ``doc_id``.
 
     Returns its bytes, those removed, the removed runs, the SHA-256 of what is kept and, if
-    asked for, that itself.  Null texts are empty; documents without an id come after all
-    others and take nothing from each other, and so do rows with the same id.  An empty
+    asked for, that itself.  Null texts are empty.  Documents without an id count as if they had
+    the largest one; rows with the same id take nothing from each other.  An empty
     table gives no rows.
     """
     shards = max(1, -(-text_bytes(docs) // SHARD_BYTES))
@@ -214,7 +214,7 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
         rows = [r for batch in batches for r in batch.select(["block", "numbers", "keys", "owners", "sizes", "texts"]).to_pylist()]
         seen: dict[bytes, int] = {}
         number = np.array([seen.setdefault(t, len(seen)) for r in rows for t in _split(r["texts"], r["sizes"])])
-        owners = np.full(len(seen), NO_ID)
+        owners = np.full(len(seen), LARGEST_ID)
         np.minimum.at(owners, number, np.concatenate([np.frombuffer(r["owners"], np.int64) for r in rows]))
         keys = np.empty(len(seen), np.uint64)
         keys[number] = np.concatenate([_unpacked(r["keys"]) for r in rows])
@@ -242,11 +242,11 @@ def remove_repeated_passages(docs: DataFrame, with_text: bool = True) -> DataFra
             covered[gone + LENGTH] -= 1
         covered = covered.cumsum()[:-1] > 0
         data = np.frombuffer(b.text, np.uint8)
-        for doc_id, end, n in zip(b.ids.tolist(), b.ends, b.lengths):
+        for doc_id, end, n in zip(b.ids[: b.named].tolist() + [None] * (len(b.ids) - b.named), b.ends, b.lengths):
             own = covered[end - n : end]
             kept = data[end - n : end][~own].tobytes()
             spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-            yield None if doc_id == NO_ID else doc_id, int(n), int(own.sum()), spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None
+            yield doc_id, int(n), int(own.sum()), spans, hashlib.sha256(kept).hexdigest(), kept if with_text else None
 
     met = _map_blocks(blocks, hashes, "shard bigint, block bigint, keys binary, shared binary").groupBy("shard").applyInArrow(meet, "block bigint, keys binary")
     keys = saved(met.groupBy("block").agg(F.collect_list("keys").alias("keys")), "repeated-hashes")

@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting, a bucket at a time in numpy."""
+"""Suffix arrays by induced sorting, a bucket at a time in numpy, and their common prefixes."""
 
 from __future__ import annotations
 
@@ -23,6 +23,39 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(s, small, _order(s, starts, rough, depth))[1:]
 
 
+def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """By position in ``text``, how many bytes each suffix in ``order`` shares with the one
+    before it there.  Counts of ``depth`` and more may be too low, but not below ``depth``.
+
+    Where a suffix and the one before it both move on by a byte, they share one byte less.
+    Along such a run each byte is compared once, and only its end needs a look ahead.
+    """
+    n = len(text)
+    before, shared = np.full(n, -1), np.zeros(n, np.int64)
+    before[order[1:]] = order[:-1]
+    at = np.flatnonzero(before >= 0)
+    other = before[at]
+    if not len(at):
+        return shared
+    last = np.append((np.diff(at) != 1) | (np.diff(other) != 1), True)
+    a, b = at[last] + 1, other[last] + 1
+    eight = np.lib.stride_tricks.as_strided(np.append(text, np.zeros(8, np.uint8))[:8].view(np.uint64), (n + 1,), (1,))
+    ahead, left = np.zeros(len(a), np.int64), np.arange(len(a))
+    for step in range(0, depth, 8):
+        apart = eight[np.minimum(a[left] + step, n)] ^ eight[np.minimum(b[left] + step, n)]
+        same = np.bitwise_count((apart & -apart) - np.uint64(1)) >> 3
+        ahead[left] += same
+        left = left[same == 8]
+    more = np.zeros(len(at), np.int64)
+    more[last] = 1 + np.minimum(ahead, n - np.maximum(a, b))
+    differ = text[at] != text[other]
+    more[differ] = 0
+    place = np.arange(len(at))
+    stop = np.minimum.accumulate(np.where(differ | last, place, len(at))[::-1])[::-1]
+    shared[at] = stop - place + more[stop]
+    return shared
+
+
 def _order(s: np.ndarray, starts: np.ndarray, rough: np.ndarray, depth: int) -> np.ndarray:
     """``starts`` (the leftmost smaller suffixes) in full order.  ``rough`` has them by their
     substrings up to the next start; ties are settled by the ranks of those that follow,
