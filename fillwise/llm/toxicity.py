@@ -21,16 +21,17 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == 0
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 600, negatives: int = 1200) -> recurrent.Params:
+def train_toxicity(docs: DataFrame, labels: DataFrame, positives: int = 600, negatives: int = 1200, longest: int = 100_000) -> recurrent.Params:
     """Fit the network on at most ``positives`` and ``negatives`` labelled documents, chosen
     by a hash of their ids outside the held-out fifth.
 
-    Only texts and their labels are read.  Null labels and texts are left out.  Without any
+    These texts are gathered in one place, so those of more than ``longest`` characters teach
+    nothing; they are scored whole all the same.  Only texts and their labels are read.  Null labels and texts are left out.  Without any
     labelled document the network stays untrained.
     """
     known = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in ((1, positives), (0, negatives))]
-    texts = docs.select("doc_id", "text").where("text is not null")
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest)
     rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
     batches = max(1, len(rows) // 64)
     return recurrent.train([t.encode() for t in rows.text], rows.toxic.to_numpy(), epochs=max(5, LEAST_STEPS // batches))
