@@ -62,6 +62,14 @@ def strategy_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.strategy_performance(Tables(spark, data_dir).price_ticks)
 
 
+def performance_after_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The built-in strategies, long, short and both, after the costs that the desk's fills had."""
+    from fillwise.operators import backtest
+
+    t = Tables(spark, data_dir)
+    return backtest.performance_after_costs(t.price_ticks, t.executions)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows of the cross strategy chosen on prices before April 2024 and tested on later ones."""
     return walk_forward.walk_forward_backtest(Tables(spark, data_dir).price_ticks, split="2024-04-01")

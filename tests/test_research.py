@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from fillwise.operators import continuous, execution_quality, gaps, walk_forward
+from fillwise.operators import backtest, continuous, execution_quality, gaps, walk_forward
 from fillwise.plans import market, operations, trading, writers
 from fillwise.session import fresh_dir
 from tests.compare import assert_matches_sql
@@ -113,3 +113,43 @@ def test_checks_log_what_they_find(spark, sf_small, monkeypatch, tmp_path, job,
         assert spark.read.parquet(f"{tmp_path}/store/{table}").count() > found
     else:
         assert f'"n":{found}' in log[0].details
+
+
+@pytest.mark.parametrize("direction", ["long", "short", "both"])
+def test_backtest_of_a_strategy_of_ones_own_equals_a_plain_one(spark, direction):
+    """Entries at even prices, exits at multiples of three, and a price that ruins a short position."""
+    prices = {1: [100, 101, 103, 99, 105, 104, 110, 111, 97, 98, 95], 2: [7, 8, 30, 9, 8, 11], 3: [5]}
+    fee, slippage, (after_entry, after_exit) = 0.001, 0.002, backtest.POSITIONS[direction]
+    rule = lambda bars: bars.withColumns({"entry": F.col("close") % 2 == 0, "exit": F.when(F.col("close") % 3 == 0, True)})
+    rows = [(c, 60 * h, p) for c, every in prices.items() for h, p in enumerate(every)]
+    tested = backtest.backtest(backtest.custom_signals(ticks(spark, rows), {"own": rule}), fee, slippage, direction)
+
+    equity, trips = {}, []
+    for c, every in prices.items():
+        position, worth, entered = 0, 1.0, None
+        for h, p in enumerate(every):
+            new = after_entry if p % 2 == 0 else after_exit if p % 3 == 0 else position
+            gain = position * (p / every[h - 1] - 1) if h else 0
+            worth *= max(0, 1 + gain - (fee + slippage) * abs(new - position))
+            if new != position and position:
+                grown = p * (1 - slippage * position) / entered
+                trips.append((c, position, position * (grown - 1) - fee * (1 + grown)))
+            if new != position and new:
+                entered = p * (1 + slippage * new)
+            position = new
+            equity[c, h] = worth
+    got = {(r.con_id, n): r.equity for c in prices for n, r in enumerate(tested.where(F.col("con_id") == c).orderBy("bar_time").collect())}
+    assert got == pytest.approx(equity)
+    found = [(r.con_id, r.side, r.trip_return) for r in backtest.round_trips(tested).orderBy("con_id", "exit_time").collect()]
+    assert [x[:2] for x in found] == [x[:2] for x in trips] and [x[2] for x in found] == pytest.approx([x[2] for x in trips])
+    summary = backtest.performance(tested).first()
+    assert summary.total_trades == len(trips) and summary.winning_trades == sum(x[2] > 0 for x in trips)
+    assert summary.total_return == pytest.approx(sum(equity[c, len(e) - 1] - 1 for c, e in prices.items()) / 3)
+
+
+def test_costs_of_fills_lower_returns(spark, sf_small):
+    charged = {r.strategy_name: r for r in market.performance_after_costs(spark, sf_small).where("direction = 'long'").collect()}
+    free = {r.strategy_name: r for r in market.strategy_performance(spark, sf_small).collect()}
+    assert charged.keys() == free.keys()
+    for name, r in charged.items():
+        assert r.fee + r.slippage > 0 and r.total_trades == free[name].total_trades and r.total_return < free[name].total_return
