@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillwise.llm.boosting import BoostedTrees, threshold_for
@@ -28,7 +29,14 @@ Span = tuple[int, int, int]  # start, kind, end
 
 KINDS = ("email", "ip", "card", "phone", "contact", "number")
 SPANS = "doc_id bigint, spans array<struct<kind:string,start:bigint,end:bigint>>"
-EXAMPLES = "text_hash bigint, features array<double>, personal boolean"
+EXAMPLES = "text_hash bigint, features binary, personal binary"
+
+#: Features are whole numbers; those from here on count as one.
+FEATURE_VALUES = 64
+#: Steps between 0 and 1 in which scores are counted to set thresholds.
+SCORE_STEPS = 10_000
+#: Examples handled at a time.
+BLOCK = 1 << 16
 
 MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -178,15 +186,15 @@ def ordinary_text(found: str, kind: str, words: list[str], rng: random.Random) -
     return re.sub("#", lambda _: str(rng.randrange(10)), number)
 
 
-def examples(text: str, rng: random.Random, finds: int = 2, forms: int = 12) -> Iterator[tuple[list[float], bool]]:
+def examples(text: str, rng: random.Random, forms: int = 12) -> Iterator[tuple[list[float], bool]]:
     """Features of loose candidates in ``text`` of which it is known whether they are personal
-    data: up to ``forms`` ordinary numbers, and ``forms`` of either sort in the place of up to
-    ``finds`` strict finds."""
-    plain = [span for span in proposals(text) if ordinary(text, span)]
-    for span in rng.sample(plain, min(forms, len(plain))):
-        yield features(text, span), False
-    strict = [s for s in strict_spans(text) if KINDS[s[1]] != "ip"]
-    for start, k, end in rng.sample(strict, min(finds, len(strict))):
+    data: all ordinary numbers, and ``forms`` of either sort in the place of each strict find."""
+    for span in proposals(text):
+        if ordinary(text, span):
+            yield features(text, span), False
+    for start, k, end in strict_spans(text):
+        if KINDS[k] == "ip":
+            continue
         before, after, kind = text[max(0, start - 60) : start], text[end : end + 60], KINDS[k]
         words = re.findall(r"[^\W\d_]{2,10}", before + after) or ["look", "home"]
         loose = KINDS.index("contact" if kind == "email" else "number")
@@ -206,49 +214,86 @@ def overlaps(span: Span, others: list[Span]) -> bool:
     return any(span[0] < end and start < span[2] for start, _, end in others)
 
 
-def training_examples(docs: DataFrame, sample: int) -> DataFrame:
-    """``features`` and ``personal`` of examples from about ``sample`` distinct texts with
-    digits or an ``@``, and ``text_hash``, which chooses them.
+def training_examples(docs: DataFrame) -> DataFrame:
+    """``features`` and ``personal`` of the examples in every distinct text, a byte for each
+    value, and the text's hash.
 
-    The share of texts to take follows from their approximate number, so no more than the
-    sample is moved, and its texts are read where they lie.
+    Texts are read where they lie; only their examples are moved, to drop those of copies.
     """
     texts = docs.where(F.col("text").rlike("@|[0-9]{2}")).select(F.xxhash64("text").alias("text_hash"), "text")
-    distinct = texts.agg(F.approx_count_distinct("text_hash", 0.02)).first()[0]
-    if distinct > sample:
-        texts = texts.where(F.col("text_hash") < (sample << 64) // distinct - (1 << 63))
     schema = arrow_schema(EXAMPLES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for text_hash, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found += [(text_hash, [float(f) for f in shape], personal) for shape, personal in examples(text, random.Random(text_hash))]
+                shapes, personal = bytearray(), bytearray()
+                for shape, is_personal in examples(text, random.Random(text_hash)):
+                    shapes += bytes(min(int(f), FEATURE_VALUES - 1) for f in shape)
+                    personal.append(is_personal)
+                if personal:
+                    found.append((text_hash, bytes(shapes), bytes(personal)))
             yield record_batch(found, schema)
 
-    return texts.dropDuplicates(["text_hash"]).mapInArrow(run, EXAMPLES)
+    return texts.mapInArrow(run, EXAMPLES).dropDuplicates(["text_hash"])
+
+
+def example_blocks(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Features, labels and whether the text is kept from the trees, for many examples at once."""
+
+    def block() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        y = np.frombuffer(b"".join(r.personal for r in held), np.uint8)
+        x = np.frombuffer(b"".join(r.features for r in held), np.uint8).reshape(len(y), -1)
+        return np.asfortranarray(x), y, np.repeat([r.text_hash % 3 == 0 for r in held], [len(r.personal) for r in held])
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.personal)
+        if size >= BLOCK:
+            yield block()
+            held, size = [], 0
+    if held:
+        yield block()
 
 
-def train_redaction(docs: DataFrame, sample: int = 4000, precision: float = 0.99) -> tuple[BoostedTrees, dict[int, float]]:
-    """Trees and a threshold for each loose kind, from examples in about ``sample`` texts.
+def train_redaction(docs: DataFrame, precision: float = 0.99) -> tuple[BoostedTrees, dict[int, float]]:
+    """Trees and a threshold for each loose kind, from the examples in all texts.
 
     A third of the texts is kept from the trees to set the thresholds: at least ``precision``
     of the examples above one must be personal data, among those of its kind and among all.
+    The examples stay with the executors; the trees grow by sums over them.
     Without any examples, as in an empty table, only strict finds are redacted.
     """
-    rows = sorted(training_examples(docs, sample).collect())
-    x = np.array([r.features for r in rows], float)
-    y, test = np.array([r.personal for r in rows], float), np.array([r.text_hash % 3 == 0 for r in rows], bool)
     kinds = {KINDS.index(kind): float("inf") for kind, _ in PROPOSALS}
-    if not len(rows) or not 0 < y[~test].sum() < len(y[~test]):
-        return BoostedTrees(), kinds
-    trees = BoostedTrees().fit(x[~test], y[~test])
-    score = trees.score(x)
-    every = threshold_for(score[test], y[test], precision)
-    for kind in kinds:
-        own = test & (x[:, 0] == kind)
-        kinds[kind] = max(every, threshold_for(score[own], y[own], precision)) if own.any() else every
-    return trees, kinds
+    blocks = training_examples(docs).rdd.mapPartitions(example_blocks)
+    blocks = blocks.coalesce(docs.sparkSession.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+
+        def total(part: Callable[[np.ndarray, np.ndarray], np.ndarray], test: bool = False) -> np.ndarray:
+            return blocks.map(lambda b: part(b[0][b[2] == test], b[1][b[2] == test])).reduce(np.add)
+
+        personal, count = blocks.map(lambda b: np.array([b[1][~b[2]].sum(), (~b[2]).sum()], int)).fold(np.zeros(2, int), np.add)
+        if not 0 < personal < count:
+            return BoostedTrees(), kinds
+        trees = BoostedTrees(bins=FEATURE_VALUES).fit_total(total)
+
+        def by_score(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            """Personal and all examples by kind and score."""
+            place = x[:, 0].astype(int) * (SCORE_STEPS + 1) + (trees.score(x) * SCORE_STEPS).astype(int)
+            cells = len(KINDS) * (SCORE_STEPS + 1)
+            return np.array([np.bincount(place, w, cells).reshape(len(KINDS), -1) for w in (y, None)])
+
+        right, seen = total(by_score, test=True)
+    finally:
+        blocks.unpersist()
+
+    def threshold(right: np.ndarray, seen: np.ndarray) -> float:
+        steps = np.flatnonzero(seen)
+        return threshold_for(steps / SCORE_STEPS, right[steps], precision, seen[steps])
+
+    every = threshold(right.sum(0), seen.sum(0))
+    return trees, {kind: max(every, threshold(right[kind], seen[kind])) if seen[kind].any() else every for kind in kinds}
 
 
 def find_spans(text: str, trees: BoostedTrees, thresholds: dict[int, float]) -> list[Span]:

@@ -345,7 +345,16 @@ def test_personal_data_without_examples(spark):
         docs = spark.createDataFrame(rows, "doc_id bigint, text string")
         trained = personal_data.train_redaction(docs)
         assert personal_data.find_personal_data(docs, *trained).count() == personal_data.redact_documents(docs, *trained).count() == len(rows)
-    assert len(list(personal_data.examples("2024-01-05, " * 20_000, random.Random(1)))) == 12
+    assert len(list(personal_data.examples("2024-01-05, " * 20_000, random.Random(1)))) == 20_000
+
+
+def test_redaction_learns_from_all_texts(spark):
+    """Each distinct text teaches once, with all its finds; the addresses are made up for the test."""
+    text = "on 2024-01-05 write to " + ", ".join(f"jo{i}@mail.example.com" for i in range(5))
+    docs = spark.range(600).selectExpr("id as doc_id", f"concat('{text} ', id div 2) as text")
+    rows = personal_data.training_examples(docs)
+    assert rows.count() == rows.select("text_hash").distinct().count() == 300
+    assert rows.where("length(personal) > 5 * 12 and length(features) = 24 * length(personal)").count() == 300
 
 
 def test_shards_move_only_to_the_new_one(spark):
