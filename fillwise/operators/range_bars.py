@@ -5,12 +5,14 @@ there.  So bars seem to need all earlier ticks, but within a day only the open p
 the day begins matters, and that price can only be left at a tick that sets a new high or low
 of the day.  Each day therefore notes, for each such tick, how many bars close after it and the
 price at which the last of them leaves off.  These notes are followed from day to day, and then
-all days are cut into bars at once.
+all days are cut into bars at once.  Ticks are always rows, so a task holds those of one day of a
+contract and one batch, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -21,10 +23,7 @@ from fillwise.functions.ticks import TICK_TOTAL_ORDER, clean_ticks
 from fillwise.session import fresh_dir
 
 #: Times are microseconds and days are counted from 1970, as arrays of numbers move fast.
-DAY = (
-    "con_id bigint, day int, range_size double, ts array<bigint>, price array<double>, size array<bigint>, "
-    "leaves array<double>, closed array<int>, last array<double>"
-)
+NOTE = "con_id bigint, day int, range_size double, leaves array<double>, closed array<int>, last array<double>"
 ENTRY = "con_id bigint, day int, open double, bar_no bigint"
 PART = "con_id bigint, bar_no bigint, start_ts bigint, end_ts bigint, open double, high double, low double, close double, volume bigint"
 
@@ -62,25 +61,38 @@ def _after_extremes(price: np.ndarray, size: float) -> tuple[np.ndarray, list[in
     return price[new], [after[i][0] for i in new], [after[i][1] for i in new]
 
 
+def _whole_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sorted ticks of one day of a contract at a time."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        con, day = batch["con_id"].to_numpy(), batch["day"].to_numpy()
+        cuts = [0, *(np.flatnonzero((con[1:] != con[:-1]) | (day[1:] != day[:-1])) + 1), len(batch)]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and (held[0]["con_id"].iat[0] != con[a] or held[0]["day"].iat[0] != day[a]):
+                yield pd.concat(held, ignore_index=True) if len(held) > 1 else held[0]
+                held = []
+            held.append(batch.iloc[a:b])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _frames(rows: Iterator[tuple], schema: str, size: int = 10_000) -> Iterator[pd.DataFrame]:
+    """``rows`` in frames of up to ``size``."""
+    while part := list(islice(rows, size)):
+        yield pd.DataFrame(part, columns=[c.split()[0] for c in schema.split(", ")])
+
+
 def _note_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row for each contract and day of the sorted ticks."""
 
-    def rows(ticks: pd.DataFrame) -> pd.DataFrame:
-        con, day, price = (ticks[c].to_numpy() for c in ("con_id", "day", "price"))
-        cuts = [0, *(np.flatnonzero((con[1:] != con[:-1]) | (day[1:] != day[:-1])) + 1), len(ticks)]
-        ts, size, ranges = ticks["ts"].to_numpy(), ticks["size"].to_numpy(), ticks["range_size"].to_numpy()
-        out = [(con[a], day[a], ranges[a], ts[a:b], price[a:b], size[a:b], *_after_extremes(price[a:b], ranges[a])) for a, b in zip(cuts, cuts[1:]) if b > a]
-        return pd.DataFrame(out, columns=[c.split()[0] for c in DAY.split(", ")])
+    def notes() -> Iterator[tuple]:
+        for ticks in _whole_days(batches):
+            size = ticks["range_size"].iat[0]
+            yield (ticks["con_id"].iat[0], ticks["day"].iat[0], size, *_after_extremes(ticks["price"].to_numpy(), size))
 
-    held = None
-    for batch in batches:
-        held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        last = (held["con_id"] == held["con_id"].iat[-1]) & (held["day"] == held["day"].iat[-1])
-        if not last.all():
-            yield rows(held[~last])
-            held = held[last]
-    if held is not None:
-        yield rows(held)
+    return _frames(notes(), NOTE, 1000)
 
 
 def _follow_days(days: pd.DataFrame) -> pd.DataFrame:
@@ -103,23 +115,25 @@ def _follow_days(days: pd.DataFrame) -> pd.DataFrame:
 def _cut_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The parts of bars that lie in each day; only a bar's first part has its start and open,
     only its last one its end and close."""
-    for days in batches:
-        out = []
-        for day in days.itertuples():
-            price, size = np.asarray(day.price, float), np.asarray(day.size)
-            starts = pd.isna(day.open)
-            opened = price[0] if starts else day.open
-            begin, number, end = 0, day.bar_no, 0
-            start, first = (day.ts[0], opened) if starts else (None, None)
+
+    def parts() -> Iterator[tuple]:
+        for ticks in _whole_days(batches):
+            con_id, range_size, entry, number = (ticks[c].iat[0] for c in ("con_id", "range_size", "open", "bar_no"))
+            ts, price, size = (ticks[c].to_numpy() for c in ("ts", "price", "size"))
+            starts = pd.isna(entry)
+            opened = price[0] if starts else entry
+            begin, end = 0, 0
+            start, first = (ts[0], opened) if starts else (None, None)
             while end is not None:
-                end = _next_closing(price, begin, opened, day.range_size)
+                end = _next_closing(price, begin, opened, range_size)
                 stop = len(price) if end is None else end + 1
                 held = np.append(price[begin:stop], opened)
-                closing = (None, None) if end is None else (day.ts[end], price[end])
-                out.append((day.con_id, number, start, closing[0], first, held.max(), held.min(), closing[1], int(size[begin:stop].sum())))
+                closing = (None, None) if end is None else (ts[end], price[end])
+                yield con_id, number, start, closing[0], first, held.max(), held.min(), closing[1], int(size[begin:stop].sum())
                 if end is not None:
-                    begin, number, opened, start, first = stop, number + 1, price[end], day.ts[end], price[end]
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in PART.split(", ")])
+                    begin, number, opened, start, first = stop, number + 1, price[end], ts[end], price[end]
+
+    return _frames(parts(), PART)
 
 
 def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float = 20.0) -> DataFrame:
@@ -129,16 +143,22 @@ def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float =
     open; the next bar opens at that tick with volume 0.  The unfinished last bar is
     dropped.  No task reads more of a contract's ticks than those of a day.
     """
-    spark = ticks.sparkSession
     sizes = contracts.select("con_id", (F.col("min_tick") * ticks_per_range).alias("range_size"))
-    prepared = clean_ticks(ticks).join(sizes, "con_id").withColumn("day", F.unix_date(F.to_date("ts")))
+    prepared = clean_ticks(ticks).join(sizes, "con_id").withColumn("day", F.unix_date(F.to_date("ts"))).where("day is not null")
+    # the ticks are written in order, and their places keep that order through the next shuffle
     ordered = prepared.repartition("con_id", "day").sortWithinPartitions("con_id", "day", *TICK_TOTAL_ORDER)
-    slim = ordered.select("con_id", "day", "range_size", F.unix_micros("ts").alias("ts"), "price", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"))
-    path = f"{fresh_dir(spark, 'range-bars')}/days"
-    slim.mapInPandas(_note_days, DAY).write.parquet(path)
-    days = spark.read.schema(DAY).parquet(path)
-    entries = days.select("con_id", "day", "range_size", "leaves", "closed", "last").groupBy("con_id").applyInPandas(_follow_days, ENTRY)
-    parts = days.select("con_id", "day", "range_size", "ts", "price", "size").join(entries, ["con_id", "day"]).mapInPandas(_cut_days, PART)
+    slim = ordered.select(
+        "con_id", "day", "range_size", F.unix_micros("ts").alias("ts"), "price", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), F.monotonically_increasing_id().alias("place")
+    )
+    path = f"{fresh_dir(ticks.sparkSession, 'range-bars')}/ticks"
+    slim.write.parquet(path)
+    written = ticks.sparkSession.read.schema(slim.schema).parquet(path)
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.repartition("con_id", "day").sortWithinPartitions("con_id", "day", "place")
+
+    entries = by_day(written.select("con_id", "day", "range_size", "price", "place")).mapInPandas(_note_days, NOTE).groupBy("con_id").applyInPandas(_follow_days, ENTRY)
+    parts = by_day(written.join(entries, ["con_id", "day"])).mapInPandas(_cut_days, PART)
     bars = parts.groupBy("con_id", "bar_no").agg(
         *(F.max(c).alias(c) for c in ("start_ts", "end_ts", "open", "high")), F.min("low").alias("low"), F.max("close").alias("close"), F.sum("volume").cast("bigint").alias("volume")
     )

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fillwise.operators import bars, signals
+from fillwise.operators.range_bars import _whole_days
 from fillwise.plans import market
 from tests.compare import assert_matches_sql
 
@@ -69,6 +72,14 @@ def test_range_bars_match_plain_python(spark, sf_small):
     assert got_rows == sorted(expected)
 
 
+def test_range_bars_hold_one_day_of_ticks():
+    """Ticks of 300 days, in batches that end anywhere, are handled a contract's day at a time."""
+    ticks = pd.DataFrame({"con_id": np.arange(3000) // 1500, "day": np.arange(3000) // 10, "place": np.arange(3000)})
+    days = list(_whole_days(ticks[a : a + 7] for a in range(0, 3000, 7)))
+    assert [len(d) for d in days] == [10] * 300
+    assert pd.concat(days)["place"].tolist() == [*range(3000)]
+
+
 def test_range_bars_span_days(spark):
     """A busy contract whose bars last from minutes to weeks, and one with equal prices."""
     rng, price, rows = random.Random(4), 100.0, []
