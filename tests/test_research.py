@@ -93,6 +93,15 @@ def test_repairing_bars_again_adds_none(spark, sf_small):
     assert [writers.repair_bar_table(spark, more, table) for _ in range(2)] == [2, 0]
 
 
+def test_minutes_are_not_repeated_for_each_bar_size(spark, capsys):
+    """No task holds every minute once for each size that it goes into."""
+    held = spark.createDataFrame([(1, name, T0) for name in gaps.BAR_SIZES], "con_id bigint, bar_size string, bar_time timestamp")
+    found = gaps.missing_bars(held, ticks(spark, [(1, 90_001, 5), (1, 90_002, 6)]))
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert sorted((r.bar_size, r.ticks) for r in found.collect()) == [("1 day", 2), ("1 hour", 2), ("1 min", 1), ("1 min", 1), ("5 mins", 2)]
+
+
 def test_findings_are_logged_once(spark, tmp_path):
     rows = [(1, "quantity", 2.0, 3.0, 1.0), (2, "no_fills", 2.0, None, -2.0)]
     found = writers.order_findings(spark.createDataFrame(rows, "order_id bigint, issue string, reported double, executed double, difference double"))
