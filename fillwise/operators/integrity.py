@@ -1,9 +1,9 @@
 """Data integrity: duplicate keys, de-duplication, referential checks, order status and
 validation, cascading deletes.
 
-Referential checks are anti joins.  The probe side (fills, bars, ticks) is large; the
-referenced side is a distinct key set that is left to Spark to broadcast or shuffle by its
-measured size (adaptive execution), since order ids grow with the data.
+Referential checks against the contract master are anti joins: the rows are reduced to
+their distinct keys first, and the master's keys are few.  Order ids grow with the data on
+both sides, so fills and orders are reduced together by order id.
 """
 
 from __future__ import annotations
@@ -58,13 +58,20 @@ def duplicate_report(executions: DataFrame, order_updates: DataFrame, bars: Data
 
 
 def orphan_executions(executions: DataFrame, order_updates: DataFrame) -> DataFrame:
-    """Order ids on fills with no order history, with the number of fills carrying each."""
-    known = order_updates.select("order_id").distinct()
+    """Order ids on fills with no order history, with the number of fills carrying each.
+
+    Both tables hold about as many order ids, so they are counted together: a join would
+    gather and sort the ids of each table beside those of the other.
+    """
+    on_fills = executions.select("order_id", F.lit(1).alias("fill"), F.lit(False).alias("known"))
+    on_orders = order_updates.select("order_id", F.lit(None).cast("int").alias("fill"), F.lit(True).alias("known"))
     return (
-        executions.where(F.col("order_id").isNotNull())
+        on_fills.unionByName(on_orders)
+        .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("fills"))
-        .join(known, "order_id", "left_anti")
+        .agg(F.count("fill").cast("bigint").alias("fills"), F.max("known").alias("known"))
+        .where(~F.col("known"))
+        .select("order_id", "fills")
     )
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from fillwise.operators import bus, jobs
+from fillwise.operators import bus, integrity, jobs
 from fillwise.plans import operations
 from tests.compare import assert_matches_sql
 
@@ -56,6 +56,17 @@ def test_exact_percentiles(spark):
     assert r.p50 == pytest.approx(2.5) and r.p95 == pytest.approx(3.85)
 
 
+def test_orphans_are_found_without_a_join_of_order_ids(spark, capsys):
+    """No task gathers the order ids of fills and of orders side by side."""
+    # made-up order ids for the test
+    fills = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "order_id bigint")
+    orders = spark.createDataFrame([(3,), (3,), (4,), (None,)], "order_id bigint")
+    found = integrity.orphan_executions(fills, orders)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 2)]
+
+
 MSG_SCHEMA = "msg_id bigint, channel string, payload string, received_at timestamp"
 
 
