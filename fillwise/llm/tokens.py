@@ -4,28 +4,28 @@ from __future__ import annotations
 
 import struct
 from functools import lru_cache
-from string import ascii_letters, ascii_lowercase
+from string import ascii_letters, ascii_lowercase, punctuation
 from unicodedata import is_normalized
 
 import numpy as np
 
 IDS = np.dtype("<u4")
-MARKS = b".,;:!?"
 
 
 class Encoder(dict):
     """Encodes UTF-8 texts as little-endian unsigned 32-bit ids, without special tokens.
 
     Where the tokenizer drops white space, the ids of a text are those of its words one
-    after another, so each distinct word is encoded once and remembered (at most
-    ``remembered`` words, then the memory starts anew).  Other tokenizers get whole texts.
+    after another, so each distinct word is encoded once and remembered.  After
+    ``remembered`` new words, those not met since as many words before are forgotten.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.remembered = remembered
+        self.remembered, self.older = remembered, {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         parts = [self._whole(x) for x in ("spark", "plain.", "It's", "a,b", "Äther")]
         self.by_word = self._whole(" spark\n plain. It's\ta,b  Äther") == b"".join(parts)
@@ -34,6 +34,8 @@ class Encoder(dict):
             self.tokenize = self.tokenizer.model.tokenize
             self.by_letters = self._letters("Spark") == parts[0] and self._letters("Äther") == parts[4]
             letters = [self.letters[c] for c in ascii_letters]
+            closing = [m for m in punctuation if self._whole(f"spark{m}") == parts[0] + self._whole(m)]
+            self.marks = "".join(closing).encode()
             self.plain_letters = self.by_letters and letters == [*ascii_lowercase, *ascii_lowercase]
 
     def encode(self, text: bytes) -> bytes:
@@ -50,28 +52,28 @@ class Encoder(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        """Words of letters, with or without one closing mark, take a short way to their ids."""
+        ids = self.older.get(word) or self._word(word)
         if len(self) >= self.remembered:
+            self.older = self.copy()
             self.clear()
-        mark = word[-1:] if word[-1] in MARKS and len(word) > 1 else b""
-        stem = word[:-1] if mark else word
-        if self.plain_letters and stem.isalpha():
-            # letters of ASCII, which the tokenizer reads in lower case and leaves as they are
-            lower = stem.lower()
-            if lower != word:
-                ids = self[lower] + self[mark] if mark else self[lower]
-            else:
-                found = [t.id for t in self.tokenize(word.decode())]
-                ids = struct.pack(f"<{len(found)}I", *found)
-        else:
-            text = stem.decode()
-            if self.by_letters and text.isalpha() and text.lower().isalpha() and is_normalized("NFC", text):
-                ids = self[stem] + self[mark] if mark else self._letters(text)
-            else:
-                ids = self._whole(word.decode())
         self[word] = ids
         return ids
 
+    def _word(self, word: bytes) -> bytes:
+        """Words of letters, with or without closing marks, take a short way to their ids."""
+        if self.plain_letters and word.isalpha():
+            # letters of ASCII, which the tokenizer reads in lower case and leaves as they are
+            lower = word.lower()
+            if lower != word:
+                return self[lower]
+            found = [t.id for t in self.tokenize(word.decode())]
+            return struct.pack(f"<{len(found)}I", *found)
+        stem = word.rstrip(self.marks)
+        text = stem.decode()
+        if self.by_letters and text.isalpha() and text.lower().isalpha() and is_normalized("NFC", text):
+            return self._letters(text) if stem == word else self[stem] + self[word[len(stem) :]]
+        return self._whole(word.decode())
+
 
 class _Letters(dict):
     """Each letter as the tokenizer's model reads it, normalised and in its alphabet."""

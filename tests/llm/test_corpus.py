@@ -271,11 +271,23 @@ def test_toxicity_is_learnt_and_held_out_accuracy(spark):
 
 def test_token_ids_by_word_equal_whole_texts(tokenizer, texts):
     encoder = Encoder(tokenizer, remembered=50)
-    odd = ["<|endoftext|> A<|endoftext|>b", "İstanbul ΣΑΣ. ﬁ ǅ Straße ÉCOLE. c\x1cd 12 3a 你好。 ́x. ok?! it's. IT'S", "\x85 x"]
+    odd = ["<|endoftext|> A<|endoftext|>b", "İstanbul ΣΑΣ. ﬁ ǅ Straße ÉCOLE. c\x1cd 12 3a 你好。 ́x. ok?! it's. IT'S", "\x85 x", "heat*** Ärger$$$ (so)!? 'tis' x_ a1% don't' ***"]
     for text in [*odd, *(t or "" for _, t in texts)]:
         assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_in_use_are_encoded_once(tokenizer):
+    """However many new words pass by, a word that keeps coming up stays remembered."""
+    encoder, seen = Encoder(tokenizer, remembered=20), []
+    whole = encoder._whole
+    encoder._whole = lambda word: seen.append(word) or whole(word)
+    for i in range(100):
+        encoder.encode(f"often7 {i}x".encode())
+    assert len(seen) == 101
+    encoder.encode(b"heat*** cold***")
+    assert seen[101:] == ["***"]
+
+
 def test_packing_covers_each_token_once(docs, texts, tokenizer):
     encoder, pieces = Encoder(tokenizer), packing.pack_documents(docs, tokenizer, group_bytes=50_000).collect()
     held: dict[int, int] = {}
