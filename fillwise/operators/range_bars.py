@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillwise.functions.ticks import TICK_TOTAL_ORDER, clean_ticks
-from fillwise.session import fresh_dir
+from fillwise.functions.ticks import TICK_ORDER, clean_ticks
 
 #: Times are microseconds and days are counted from 1970, as arrays of numbers move fast.
 NOTE = "con_id bigint, day int, range_size double, leaves array<double>, closed array<int>, last array<double>"
@@ -144,21 +143,21 @@ def range_bars(ticks: DataFrame, contracts: DataFrame, ticks_per_range: float =
     dropped.  No task reads more of a contract's ticks than those of a day.
     """
     sizes = contracts.select("con_id", (F.col("min_tick") * ticks_per_range).alias("range_size"))
-    prepared = clean_ticks(ticks).join(sizes, "con_id").withColumn("day", F.unix_date(F.to_date("ts"))).where("day is not null")
-    # the ticks are written in order, and their places keep that order through the next shuffle
-    ordered = prepared.repartition("con_id", "day").sortWithinPartitions("con_id", "day", *TICK_TOTAL_ORDER)
-    slim = ordered.select(
-        "con_id", "day", "range_size", F.unix_micros("ts").alias("ts"), "price", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), F.monotonically_increasing_id().alias("place")
-    )
-    path = f"{fresh_dir(ticks.sparkSession, 'range-bars')}/ticks"
-    slim.write.parquet(path)
-    written = ticks.sparkSession.read.schema(slim.schema).parquet(path)
 
     def by_day(rows: DataFrame) -> DataFrame:
-        return rows.repartition("con_id", "day").sortWithinPartitions("con_id", "day", "place")
-
-    entries = by_day(written.select("con_id", "day", "range_size", "price", "place")).mapInPandas(_note_days, NOTE).groupBy("con_id").applyInPandas(_follow_days, ENTRY)
-    parts = by_day(written.join(entries, ["con_id", "day"])).mapInPandas(_cut_days, PART)
+        return rows.repartition("con_id", "day")
+
+    # ticks that are equal in these columns make the same bars in any order
+    in_order = ["con_id", "day", *TICK_ORDER, "size"]
+    cleaned = clean_ticks(ticks).withColumn("day", F.unix_date(F.to_date("ts"))).where("day is not null").select(*in_order)
+    # days are noted and cut from the same columns, so that both read one shuffle
+    days = by_day(cleaned.join(sizes, "con_id"))
+
+    noted = days.sortWithinPartitions(*in_order).select("con_id", "day", "range_size", "price")
+    entries = noted.mapInPandas(_note_days, NOTE).groupBy("con_id").applyInPandas(_follow_days, ENTRY)
+    opened = by_day(days.join(entries, ["con_id", "day"])).sortWithinPartitions(*in_order)
+    size = F.coalesce("size", F.lit(0)).cast("bigint").alias("size")
+    parts = opened.select("con_id", "day", "range_size", F.unix_micros("ts").alias("ts"), "price", size, "open", "bar_no").mapInPandas(_cut_days, PART)
     bars = parts.groupBy("con_id", "bar_no").agg(
         *(F.max(c).alias(c) for c in ("start_ts", "end_ts", "open", "high")), F.min("low").alias("low"), F.max("close").alias("close"), F.sum("volume").cast("bigint").alias("volume")
     )

@@ -95,6 +95,22 @@ def test_range_bars_span_days(spark):
     assert all(a.end_ts == b.start_ts for a, b in zip(got, got[1:]))
 
 
+def test_range_bars_of_odd_ticks_from_one_shuffle(spark):
+    """Repeated ticks count once, missing sizes as 0, and ticks without time, contract or range make no
+    bars; the ticks are read once and dealt out by day once."""
+    prices = [10, 11, 12, 12, 14.5, 14, 17, 9]
+    rows = [(1, i * 500, p, i % 3 or None) for i, p in enumerate(prices)]
+    ticks = _ticks(spark, [*rows, *rows[2:5], *((c, i, 10 * i + 1, 1) for c in (2, 3) for i in range(4))])
+    ticks = ticks.unionByName(ticks.limit(1).withColumn("ts", F.lit(None).cast("timestamp")))
+    contracts = spark.createDataFrame([(1, 0.1), (2, None)], "con_id bigint, min_tick double")
+    found = bars.range_bars(ticks, contracts, ticks_per_range=20)
+    got = sorted(found.collect(), key=lambda r: r.bar_no)
+    assert [(r.con_id, r.open, r.high, r.low, r.close, r.volume) for r in got] == [(1, *b) for b in bars.range_bars_plain(prices, [i % 3 for i in range(8)], 2.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_day = [x for x in plan.splitlines() if "REPARTITION_BY_COL" in x]
+    assert len(by_day) == 2 and sum("ReusedExchange" in x for x in by_day) == 1
+
+
 def test_tick_and_volume_bars_span_chunks(spark):
     # 250 ticks over several hours: chunk boundaries fall inside bars
     rows = [(7, i * 3, 100 + (i % 13), 40 + i % 7) for i in range(250)]
