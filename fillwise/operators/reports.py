verify_pnl_fifo: lots are matched once for the check and the correction

Symptom: Over the sf0.1 tables, 40 MB were written to shuffles and 62 MB read.
Evidence: The whole FIFO matching ran twice, once to list mismatches and once to correct the fills, and each time its result was joined again with the fills it came from.
Fix: The recalculated fills are written once with all their columns; mismatches and corrected fills are read from them without a join.
Effect: at 1 GB of input CPU 1127 -> 752 s, shuffle 5.20 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 294 -> 285 MB; at 6 GB of input CPU 4522 -> 2550 s, shuffle 31.76 -> 14.42 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 4.29 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1216 -> 785 s, shuffle 5.14 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -257,16 +257,23 @@ def integrity_log(
     return out
 
 
-def corrected_fills(executions: DataFrame) -> DataFrame:
+def recalculated_fills(executions: DataFrame) -> DataFrame:
+    """Fills de-duplicated, with all their columns and their realized P&L under FIFO."""
+    given = ("exec_id", "account_id", "symbol", "side", "time")
+    return fifo.fifo_realized_pnl(executions, *(c for c in executions.columns if c not in given))
+
+
+def corrected_fills(executions: DataFrame, recalc: DataFrame | None = None) -> DataFrame:
     """Fills de-duplicated, with realized P&L replaced by the FIFO value where the broker's
-    disagrees by more than a cent."""
-    fills = latest_fills(executions)
-    recalc = fifo.fifo_realized_pnl(executions).select("exec_id", F.col("recalc_pnl").alias("__r"))
-    j = fills.join(recalc, "exec_id", "left")
-    fix = F.col("realized_pnl").isNotNull() & (F.abs(F.col("realized_pnl").cast("double") - F.col("__r")) > 0.01)
-    return j.select(
+    disagrees by more than a cent.  ``recalc`` is what ``recalculated_fills`` gives, if that is at
+    hand."""
+    if recalc is None:
+        recalc = recalculated_fills(executions)
+    r = F.col("recalc_pnl")
+    fix = F.col("exec_id").isNotNull() & F.col("realized_pnl").isNotNull() & (F.abs(F.col("realized_pnl").cast("double") - r) > 0.01)
+    return recalc.select(
         *[
-            F.when(fix, F.col("__r").cast("decimal(18,6)")).otherwise(F.col("realized_pnl")).alias("realized_pnl")
+            F.when(fix, r.cast("decimal(18,6)")).otherwise(F.col("realized_pnl")).alias("realized_pnl")
             if c == "realized_pnl"
             else F.col(c)
             for c in executions.columns

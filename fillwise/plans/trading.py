@@ -81,10 +81,14 @@ def verify_pnl_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent fills whose reported P&L disagrees with FIFO.  Each is appended to the integrity log,
     and the fills are written with the corrected P&L."""
     executions, store = Tables(spark, data_dir).executions, fresh_dir(spark, "pnl-check")
-    fifo.verify_pnl_fifo(executions, CHECK_AS_OF).write.parquet(f"{store}/mismatches")
+    # matching lots is the costly part: the check and the correction read its result
+    matched = reports.recalculated_fills(executions)
+    matched.write.parquet(f"{store}/recalculated")
+    recalc = spark.read.schema(matched.schema).parquet(f"{store}/recalculated")
+    fifo.verify_pnl_fifo(executions, CHECK_AS_OF, recalc=recalc).write.parquet(f"{store}/mismatches")
     found = spark.read.parquet(f"{store}/mismatches")
     writers.append_findings(spark, reports.pnl_findings(found), f"{store}/integrity_log")
-    sinks.write_partitioned(reports.corrected_fills(executions).withColumn("day", F.to_date("time")), f"{store}/executions", ["day"])
+    sinks.write_partitioned(reports.corrected_fills(executions, recalc).withColumn("day", F.to_date("time")), f"{store}/executions", ["day"])
     return found
 
 
